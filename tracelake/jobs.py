@@ -9,6 +9,7 @@ folder in the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracelake.operators import dedup as D
 from tracelake.operators import validate as V
@@ -16,9 +17,11 @@ from tracelake.operators.events import content_blocks, public_events
 from tracelake.operators.scan import SCAN_COLUMNS
 from tracelake.operators import scan as S
 from tracelake.plans import approx as A
+from tracelake.plans import labelling as L
 from tracelake.plans import pipeline as P
 from tracelake.plans import reports as R
-from tracelake.sources.tables import read_log_tables
+from tracelake.session import work_dir
+from tracelake.sources.tables import LABEL_LINES, LABEL_REPLIES, SESSION_DIGESTS, read_log_tables, read_table
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,3 +251,125 @@ def approx_turn_duration_quantiles(spark: SparkSession, folder: str) -> DataFram
 def frequent_bash_commands(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
     return A.frequent_bash_commands(_blocks(spark, folder), support)
 
+
+
+# --- labelling ----------------------------------------------------------------
+
+def _digests(spark: SparkSession, folder: str) -> DataFrame:
+    return L.load_digests(read_table(spark, folder, SESSION_DIGESTS))
+
+
+def _label_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, LABEL_LINES)
+
+
+def _replies(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, LABEL_REPLIES)
+
+
+def _pending(spark: SparkSession, folder: str, min_chars: int = L.DEFAULT_MIN_CHARS) -> DataFrame:
+    meaningful = L.meaningful_sessions(_digests(spark, folder), min_chars)
+    return L.pending_sessions(meaningful, L.classified_ids(_label_lines(spark, folder)))
+
+
+def load_digests(spark: SparkSession, folder: str) -> DataFrame:
+    return _digests(spark, folder)
+
+
+def meaningful_sessions(spark: SparkSession, folder: str, min_chars: int = L.DEFAULT_MIN_CHARS) -> DataFrame:
+    return L.meaningful_sessions(_digests(spark, folder), min_chars)
+
+
+def classified_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return L.classified_ids(_label_lines(spark, folder))
+
+
+def pending_sessions(spark: SparkSession, folder: str, min_chars: int = L.DEFAULT_MIN_CHARS) -> DataFrame:
+    return _pending(spark, folder, min_chars)
+
+
+def classification_progress(spark: SparkSession, folder: str, min_chars: int = L.DEFAULT_MIN_CHARS) -> DataFrame:
+    meaningful = L.meaningful_sessions(_digests(spark, folder), min_chars)
+    ids = L.classified_ids(_label_lines(spark, folder))
+    return L.classification_progress(meaningful, ids, L.pending_sessions(meaningful, ids))
+
+
+def assign_batches(spark: SparkSession, folder: str, size: int = L.DEFAULT_BATCH_SIZE) -> DataFrame:
+    return L.assign_batches(_pending(spark, folder), size).select("batch_id", "pos", "session_id", "project")
+
+
+def render_prompts(spark: SparkSession, folder: str, header: str = L.DEFAULT_HEADER,
+                   size: int = L.DEFAULT_BATCH_SIZE) -> DataFrame:
+    return L.render_prompts(L.assign_batches(_pending(spark, folder), size), header)
+
+
+def batch_stats(spark: SparkSession, folder: str, header: str = L.DEFAULT_HEADER,
+                size: int = L.DEFAULT_BATCH_SIZE) -> DataFrame:
+    return L.batch_stats(render_prompts(spark, folder, header, size))
+
+
+def write_batches(spark: SparkSession, folder: str, out_dir: str | None = None, header: str = L.DEFAULT_HEADER,
+                  size: int = L.DEFAULT_BATCH_SIZE) -> DataFrame:
+    out_dir = out_dir or work_dir(spark, "batches")
+    return L.write_batches(render_prompts(spark, folder, header, size), out_dir)
+
+
+def prepare_label_batches(spark: SparkSession, folder: str, out_dir: str | None = None,
+                          header: str = L.DEFAULT_HEADER, size: int = L.DEFAULT_BATCH_SIZE,
+                          min_chars: int = L.DEFAULT_MIN_CHARS) -> DataFrame:
+    """The preparation job: progress counts, then one prompt file per pending batch."""
+    out_dir = out_dir or work_dir(spark, "batches")
+    meaningful = L.meaningful_sessions(_digests(spark, folder), min_chars)
+    ids = L.classified_ids(_label_lines(spark, folder))
+    pending = L.pending_sessions(meaningful, ids)
+    progress = L.classification_progress(meaningful, ids, pending).first()
+    written = L.write_batches(L.render_prompts(L.assign_batches(pending, size), header), out_dir)
+    return written.select(
+        "batch_name", F.col("batch_id").alias("_b"), "chars",
+    ).join(
+        L.assign_batches(pending, size).groupBy(F.col("batch_id").alias("_b")).agg(F.count(F.lit(1)).alias("n_sessions")),
+        "_b",
+    ).select(
+        "batch_name", "n_sessions", "chars",
+        F.lit(progress["meaningful"]).cast("bigint").alias("meaningful"),
+        F.lit(progress["classified"]).cast("bigint").alias("classified"),
+        F.lit(progress["remaining"]).cast("bigint").alias("remaining"),
+    )
+
+
+def audit_batches(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the batch files for the folder's digests and labels, then audit them."""
+    out_dir = out_dir or work_dir(spark, "batches")
+    write_batches(spark, folder, out_dir)
+    return L.audit_batches(spark, out_dir)
+
+
+def parse_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return L.parse_labels(_replies(spark, folder))
+
+
+def upsert_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return L.upsert_labels(_label_lines(spark, folder), _replies(spark, folder))
+
+
+def label_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return L.label_flag_counts(upsert_labels(spark, folder), _digests(spark, folder))
+
+
+def labelled_session_activity(spark: SparkSession, folder: str) -> DataFrame:
+    session_lines, _ = read_log_tables(spark, folder)
+    stats = R.session_stats(P.events_from_lines(session_lines, None))
+    return L.labelled_session_activity(upsert_labels(spark, folder), stats)
+
+
+def labelling_backlog_by_project(spark: SparkSession, folder: str, min_chars: int = L.DEFAULT_MIN_CHARS) -> DataFrame:
+    return L.labelling_backlog_by_project(_digests(spark, folder), L.classified_ids(_label_lines(spark, folder)), min_chars)
+
+
+def label_reply_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return L.label_reply_outcomes(_replies(spark, folder))
+
+
+def session_digests(spark: SparkSession, folder: str) -> DataFrame:
+    session_lines, _ = read_log_tables(spark, folder)
+    return L.session_digests(P.events_from_lines(session_lines, None))
