@@ -17,11 +17,19 @@ from tracelake.operators.events import content_blocks, public_events
 from tracelake.operators.scan import SCAN_COLUMNS
 from tracelake.operators import scan as S
 from tracelake.plans import approx as A
+from tracelake.plans import ingest as I
 from tracelake.plans import labelling as L
 from tracelake.plans import pipeline as P
 from tracelake.plans import reports as R
 from tracelake.session import work_dir
-from tracelake.sources.tables import LABEL_LINES, LABEL_REPLIES, SESSION_DIGESTS, read_log_tables, read_table
+from tracelake.sources.tables import (
+    INGEST_RUNS,
+    LABEL_LINES,
+    LABEL_REPLIES,
+    SESSION_DIGESTS,
+    read_log_tables,
+    read_table,
+)
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,3 +381,50 @@ def label_reply_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def session_digests(spark: SparkSession, folder: str) -> DataFrame:
     session_lines, _ = read_log_tables(spark, folder)
     return L.session_digests(P.events_from_lines(session_lines, None))
+
+
+# --- loads ----------------------------------------------------------------------
+
+def _runs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, INGEST_RUNS)
+
+
+def attach_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    return I.attach_metadata(_runs(spark, folder))
+
+
+def append_raw(spark: SparkSession, folder: str, run_id: int | None = None, work: str | None = None) -> DataFrame:
+    """Append one run's valid lines (as that run saw the logs) to a landing table and return them."""
+    work = work or work_dir(spark, "load")
+    info = I.run_info(_runs(spark, folder), run_id)
+    empty = spark.createDataFrame([], "path string, line_no bigint, data string, metadata string, run_id bigint")
+    if not info["accepted"]:
+        return empty
+    session_lines, history_lines = read_log_tables(spark, folder)
+    checked = P.checked_lines(
+        I.lines_until(session_lines, info["started_at"]), I.lines_until(history_lines, info["started_at"]), distinct=True
+    )
+    I.append_landing(I.landing_rows(checked, info["stored"], info["run_id"]), f"{work}/landing")
+    return I.read_run(spark, f"{work}/landing", info["run_id"]).select("path", "line_no", "data", "metadata", "run_id")
+
+
+def compact_raw(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Land every valid line once, then compact the landing table into the raw table."""
+    work = work or work_dir(spark, "load")
+    checked = P.checked_lines(*read_log_tables(spark, folder), distinct=True)
+    I.append_landing(I.landing_rows(checked, I.EMPTY_METADATA, 0), f"{work}/landing")
+    raw = I.compact_raw(spark, f"{work}/landing", f"{work}/raw")
+    return raw.select("day", "path", "line_no", "session_id", "ts_text", "uuid", "data")
+
+
+def ingest_once(spark: SparkSession, folder: str, run_id: int | None = None, work: str | None = None) -> DataFrame:
+    work = work or work_dir(spark, "load")
+    session_lines, history_lines = read_log_tables(spark, folder)
+    result = I.ingest_once(spark, session_lines, history_lines, _runs(spark, folder), work, run_id)
+    return result.table.select(*I.RAW_COLUMNS)
+
+
+def ingest_changed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after every loader run rescanned the logs, reloading only new or grown files."""
+    session_lines, history_lines = read_log_tables(spark, folder)
+    return I.replay_rescans(session_lines, history_lines, _runs(spark, folder))
