@@ -16,6 +16,7 @@ from tracelake.operators import validate as V
 from tracelake.operators.events import content_blocks, public_events
 from tracelake.operators.scan import SCAN_COLUMNS
 from tracelake.operators import scan as S
+from tracelake.operators import threads as T
 from tracelake.plans import approx as A
 from tracelake.plans import ingest as I
 from tracelake.plans import labelling as L
@@ -428,3 +429,8 @@ def ingest_changed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after every loader run rescanned the logs, reloading only new or grown files."""
     session_lines, history_lines = read_log_tables(spark, folder)
     return I.replay_rescans(session_lines, history_lines, _runs(spark, folder))
+
+
+def thread_depths(spark: SparkSession, folder: str) -> DataFrame:
+    session_lines, _ = read_log_tables(spark, folder)
+    return T.thread_depths(P.events_from_lines(session_lines, None))
