@@ -1,7 +1,7 @@
 """Column expressions for strict JSON checks and typed reads of JSON payloads.
 
-Everything here is a native Spark expression, so it stays inside whole-stage
-code generation. Payloads are parsed once into a VARIANT and read from there.
+Everything here is a built-in Spark expression evaluated in the JVM (no
+Python UDF). Payloads are parsed once into a VARIANT and read from there.
 """
 
 from __future__ import annotations
@@ -38,16 +38,17 @@ def parse_wrapped(text: Column) -> Column:
 
 
 def parses_as_array_item(text: Column) -> Column:
-    """True when `text` parses as the single item of a JSON array."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    """True when `text` is exactly one item of a JSON array (counted without building a value)."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def is_single_object(text: Column, wrapped: Column | None = None) -> Column:
     """True when `text` (already stripped) is exactly one JSON object.
 
     Rejects cut text, trailing junk, glued objects, scalars, arrays, repeated
-    keys at any depth and bad escapes. A trailing suffix can satisfy at most one
-    of the two wrappings, so requiring both leaves only one complete value.
+    keys at any depth and bad escapes. The object wrapping rejects any suffix
+    except one starting with ',' or '}'; inside an array a ',' suffix adds items
+    and a '}' suffix is a syntax error, so requiring both leaves one value.
     """
     wrapped = parse_wrapped(text) if wrapped is None else wrapped
     return (

@@ -10,6 +10,19 @@ from tracelake.functions.paths import is_history_file, is_session_file, is_subag
 SCAN_COLUMNS = ["path", "line_no", "line"]
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer partitions than that.
+
+    Parsing is the costly step and runs where the lines are read; a file with a
+    single row group would otherwise be parsed by one task. Large inputs
+    already have more partitions than cores and are left as they are.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
+
+
 def _one_per_line(lines: DataFrame, distinct: bool) -> DataFrame:
     # Rows sharing (path, line_no) are copies of one delivered line.
     return lines.dropDuplicates(["path", "line_no"]) if distinct else lines
@@ -50,4 +63,4 @@ def scan_all_logs(
     tagged = parts[0]
     for part in parts[1:]:
         tagged = tagged.unionByName(part)
-    return _one_per_line(tagged, distinct)
+    return _one_per_line(spread(tagged), distinct)
