@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelake.session import materialize
+
 # monotonically_increasing_id() keeps the partition index in the upper 31 bits
 # and the row's position within the partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -28,7 +30,7 @@ def number_rows(df: DataFrame, order: list[Column], out: str = "row_number", par
     )
     # Materialise once so that counting and numbering see the same partitions,
     # and a lost executor cannot renumber rows that files were already named after.
-    local = local.checkpoint(eager=True)
+    local = materialize(local)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.session import materialize
+
 col = F.col
 
 
@@ -29,13 +31,13 @@ def thread_depths(events: DataFrame, max_rounds: int = 64) -> DataFrame:
     known = nodes.select("session_id", col("uuid").alias("parent_uuid"), F.lit(True).alias("_parent_is_node"))
     linked = nodes.join(known, ["session_id", "parent_uuid"], "left")
     is_root = (col("parent_uuid") == "") | col("_parent_is_node").isNull()
-    state = linked.select(
+    state = materialize(linked.select(
         "session_id", "uuid", "parent_uuid",
         F.when(is_root, F.lit(None)).otherwise(col("parent_uuid")).alias("ptr"),
         F.when(is_root, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("steps"),
         F.when(is_root, F.lit(0)).cast("bigint").alias("depth"),
         F.when(is_root, col("uuid")).alias("root_uuid"),
-    ).checkpoint(eager=True)
+    ))
     resolved_before = state.filter(col("root_uuid").isNotNull()).count()
     for _ in range(max_rounds):
         unresolved = state.filter(col("root_uuid").isNull())
@@ -52,7 +54,7 @@ def thread_depths(events: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(col("_t_root").isNotNull(), col("steps") + col("_t_depth")).alias("depth"),
             col("_t_root").alias("root_uuid"),
         )
-        state = state.filter(col("root_uuid").isNotNull()).unionByName(stepped).checkpoint(eager=True)
+        state = materialize(state.filter(col("root_uuid").isNotNull()).unionByName(stepped))
         resolved_now = state.filter(col("root_uuid").isNotNull()).count()
         if resolved_now == resolved_before:
             break

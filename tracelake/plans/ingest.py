@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracelake.session import materialize
 from tracelake.functions.jsontext import is_single_object, json_timestamp, strip_ws
 from tracelake.operators.dedup import KEY_TEXTS, LOSSLESS, key_columns, with_key_texts
 from tracelake.operators.scan import scan_all_logs
@@ -148,7 +149,7 @@ def compact(spark: SparkSession, new_rows: DataFrame, raw: str, key: str = LOSSL
     laid_out = (
         deduped.repartitionByRange(partitions, *order) if partitions else deduped.repartitionByRange(*order)
     ).sortWithinPartitions(*order)
-    laid_out = laid_out.checkpoint(eager=True)
+    laid_out = materialize(laid_out)
     (
         laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").parquet(raw)
@@ -208,7 +209,7 @@ def load_lines(
     """One load: check metadata, validate, quarantine, check the budget, append, compact."""
     stored_meta = checked_metadata(spark, metadata)
     checked = check_lines(scan_all_logs(session_lines, history_lines, distinct=True))
-    checked = checked.checkpoint(eager=True)
+    checked = materialize(checked)
     budget = [r.asDict() for r in error_budget(checked, max_bad_ratio).collect()]
     over = [b["source"] for b in budget if b["exceeded"]]
     if fail_on_budget and over:
@@ -296,7 +297,7 @@ def rescan_run(
     listing = parts[0].select("path", "line_no")
     for p in parts[1:]:
         listing = listing.unionByName(p.select("path", "line_no"))
-    current = file_line_counts(listing).checkpoint(eager=True)
+    current = materialize(file_line_counts(listing))
     todo = changed_files(current, snapshots.read_latest(spark, f"{work}/manifest"))
 
     def only_changed(df):

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracelake.session import materialize
 from tracelake.functions.jsontext import at, is_single_object, kind
 from tracelake.functions.paths import project_of, session_of_file
 from tracelake.operators.events import text_of_content
@@ -200,7 +201,7 @@ def write_batches(prompts: DataFrame, out_dir: str) -> DataFrame:
     written = named.repartition("batch_id").mapInPandas(
         _file_writer(out_dir), "batch_name string, batch_id bigint, chars bigint"
     )
-    return written.checkpoint(eager=True)
+    return materialize(written)
 
 
 def batch_stats(prompts: DataFrame) -> DataFrame:
@@ -376,7 +377,7 @@ def label_batches(prompts: DataFrame, model_fn: Callable[[str], str]) -> DataFra
     """
     named = prompts.select("batch_id", batch_name(col("batch_id")).alias("batch_name"), "prompt")
     replies = named.repartition("batch_id").mapInPandas(_model_caller(model_fn), REPLY_SCHEMA)
-    return replies.checkpoint(eager=True)
+    return materialize(replies)
 
 
 def replies_with_ids(replies: DataFrame, batched: DataFrame, first_reply_id: int, replied_at: dt.datetime) -> DataFrame:
@@ -416,7 +417,7 @@ def label_until_done(
         prompts = render_prompts(batched, header)
         raw = label_batches(prompts, model_fn)
         replies = replies_with_ids(raw, batched, next_reply, dt.datetime.now(dt.timezone.utc))
-        replies = replies.checkpoint(eager=True)
+        replies = materialize(replies)
         n_replies = replies.count()
         if n_replies == 0:
             break

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tracelake.session import materialize
 from tracelake.plans import labelling as L
 from tracelake.sources import snapshots
 
@@ -41,7 +42,7 @@ def start_label_upserts(replies: DataFrame, label_lines: DataFrame | None, work:
     def handle(batch: DataFrame, epoch: int) -> None:
         if snapshots.read_latest(spark, table) is None:
             L.upsert_into_table(spark, table, label_lines, None)
-        batch = batch.checkpoint(eager=True)
+        batch = materialize(batch)
         (
             L.rejected_reply_lines(batch).withColumn("epoch", F.lit(epoch).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
