@@ -101,8 +101,30 @@ def _meeting(classes: DataFrame) -> DataFrame:
     return ranked.where("rank <= all - need + 1").select("list", "id")
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges of a partition by one from each id to the smallest that they reach."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
+    pairs = [(root(x), x) for x in parent if root(x) != x]
+    yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+
 def components(edges: DataFrame) -> DataFrame:
-    """(id, component) for every id in the edges (a, b): the smallest id that can be reached."""
+    """(id, component) for every id in the edges (a, b): the smallest id that can be reached.
+
+    Edges are contracted within partitions of bounded size first, so that few rounds over all are left.
+    """
+    edges = edges.select("a", "b").hint("rebalance").mapInArrow(_stars, "a bigint, b bigint")
     both = materialize(edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct())
     labels = materialize(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
