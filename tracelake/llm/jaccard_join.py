@@ -124,7 +124,8 @@ def components(edges: DataFrame) -> DataFrame:
 
     Edges are contracted within partitions of bounded size first, so that few rounds over all are left.
     """
-    edges = edges.select("a", "b").hint("rebalance").mapInArrow(_stars, "a bigint, b bigint")
+    stars = edges.select("a", "b").hint("rebalance").mapInArrow(_stars, "a bigint, b bigint")
+    edges = stars.repartition("b").mapInArrow(_stars, "a bigint, b bigint")  # now little more than one edge for each id
     both = materialize(edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct())
     labels = materialize(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
