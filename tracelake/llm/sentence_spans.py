@@ -6,9 +6,8 @@ are removed. Each sentence begins one run and ends another: the shortest ones th
 `least` words, of `longest` sentences at most. They overlap, so a long repeated passage
 goes as a whole whatever stands around it, and chance repeats of short sentences stay.
 
-Sentences end at `.`, `!` or `?` before white space and at line breaks; parts without a
-letter or digit join the sentence before them. They compare by their words in lower
-case.
+Sentences end at `.`, `!` or `?` before white space and at line breaks. They compare by
+what stands between white space, in lower case.
 
 Counts and first occurrences are aggregated before any row moves, and only repeated runs
 are joined back, so a passage that a third of all texts share stays spread over all tasks.
@@ -20,40 +19,78 @@ one text to the rule "first occurrence" and keep rows of their own.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.session import materialize
+END = re.compile(r"[.!?]+\s+|\n\s*")
 
 
-def sentences(text: Column) -> Column:
+def sentences(text: str) -> list[str]:
     """The text cut into sentences; joined again they give the text unchanged."""
-    return F.regexp_extract_all(text, F.lit(r"(?s)[^.!?\n]*(?:[.!?](?!\s)[^.!?\n]*)*(?:[.!?]+\s+|[.!?]*\n\s*|[.!?]+$|$)"), F.lit(0))
+    ends = [m.end() for m in END.finditer(text)]
+    return [part for a, b in zip([0, *ends], [*ends, len(text)]) if (part := text[a:b])]
+
+
+def runs(text: str, least: int, longest: int) -> list[tuple[int, int, int]]:
+    """(hash, first sentence, number of sentences) of the shortest runs with `least` words that begin or end at a sentence."""
+    split = [part.lower().split() for part in sentences(text)]
+    prints = [xxhash.xxh3_64_digest(" ".join(words)) for words in split]
+    before = [0]
+    for words in split:
+        before.append(before[-1] + len(words))
+    spans, end, start = set(), 0, 0
+    for k in range(len(split)):
+        while end < len(split) and before[end] - before[k] < least:
+            end += 1
+        if before[end] - before[k] >= least and end - k <= longest:
+            spans.add((k, end))
+        while before[k + 1] - before[start + 1] >= least:
+            start += 1
+        if before[k + 1] - before[start] >= least and k + 1 - start <= longest:
+            spans.add((start, k + 1))
+    return [(xxhash.xxh3_64_intdigest(b"".join(prints[a:b])), a, b - a) for a, b in spans]
+
+
+def _run_rows(least: int, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
+                found = [runs(t or "", least, longest) for t in part.column(1).to_pylist()]
+                rows = np.array([x for own in found for x in own], np.uint64).reshape(-1, 3).view(np.int64)
+                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(own) for own in found])))
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(rows[:, k]) for k in range(3))], names=["id", "hash", "start", "size"])
+
+    return read
+
+
+def _without(text: Column, covered: Column) -> Column:
+    """The text without the sentences at the positions in `covered`."""
+
+    def run(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        out = []
+        for t, gone in zip(texts.to_pylist(), lists.to_pylist()):
+            places = set(gone or ())
+            out.append("".join(part for k, part in enumerate(sentences(t)) if k not in places) if t and places else t)
+        return pa.array(out, pa.string())
+
+    return F.arrow_udf(run, "string")(text, covered)
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 24, longest: int = 8) -> DataFrame:
     """`docs` with the repeated sentences taken out of `text`, and `removed_sentences` and `removed_chars`."""
     named = docs.drop("removed_sentences", "removed_chars")
-    parts = named.select(F.col(id).alias("id"), sentences(F.col(text)).alias("parts")).where(F.size("parts") > 0)
-    words = F.transform("parts", lambda x: F.regexp_extract_all(F.lower(x), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
-    told = parts.select("id", words.alias("words")).select(
-        "id", F.transform("words", lambda x: F.xxhash64(F.array_join(x, " "))).alias("hashes"), F.transform("words", lambda x: F.size(x)).alias("sizes")
-    )
-    enough = f"aggregate(%s, struct(0 as words, 0 as size), (a, x) -> if(a.words >= {least}, a, struct(a.words + x as words, a.size + 1 as size)), a -> if(a.words >= {least}, a.size, 0))"
-    begun = enough % f"slice(sizes, i, {longest})"
-    ended = enough % f"reverse(slice(sizes, greatest(1, i - {longest - 1}), least(i, {longest})))"
-    told = told.withColumn("begun", F.expr(f"transform(sequence(1, size(sizes)), i -> struct(i as start, {begun} as size))"))
-    told = told.withColumn("ended", F.expr(f"transform(transform(sequence(1, size(sizes)), i -> struct(i, {ended} as size)), x -> struct(x.i + 1 - x.size as start, x.size as size))"))
-    runs = "transform(filter(array_distinct(concat(begun, ended)), x -> x.size > 0), x -> struct(xxhash64(slice(hashes, x.start, x.size)) as hash, x.start as start, x.size as size))"
-    spans = told.select("id", F.expr(f"inline({runs})"))
-    first = spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start")).alias("first")).where("n > 1").drop("n")
+    spans = named.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(_run_rows(least, longest), "id bigint, hash bigint, start bigint, size bigint")
+    first = spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start")).alias("first")).where("n > 1").select("hash", "first")
     later = spans.join(first, "hash").where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-    covered = later.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.expr("start + size - 1"))))).alias("_covered"))
-    covered = materialize(covered.withColumnRenamed("id", "_id"))
-    joined = named.join(covered, F.col(id) == F.col("_id"), "left").drop("_id")
-    kept = F.when(F.col("_covered").isNull(), F.col(text)).otherwise(
-        F.array_join(F.filter(sentences(F.col(text)), lambda x, i: ~F.array_contains("_covered", i + 1)), "")
-    )
-    out = joined.withColumns({"_kept": kept, "removed_sentences": F.coalesce(F.size("_covered"), F.lit(0)).cast("bigint")})
-    removed = F.coalesce(F.length(text) - F.length("_kept"), F.lit(0)).cast("bigint")
-    return out.withColumn("removed_chars", removed).withColumn(text, F.col("_kept")).select(*named.columns, "removed_sentences", "removed_chars")
+    covered = later.select("id", F.explode(F.sequence("start", F.expr("start + size - 1"))).alias("at")).groupBy("id").agg(F.collect_set("at").alias("_covered"))
+    joined = named.join(covered.withColumnRenamed("id", "_id"), F.col(id) == F.col("_id"), "left").drop("_id")
+    out = joined.withColumn("_kept", _without(F.col(text), F.col("_covered")))
+    removed = {"removed_sentences": F.coalesce(F.size("_covered"), F.lit(0)), "removed_chars": F.coalesce(F.length(text) - F.length("_kept"), F.lit(0))}
+    out = out.withColumns({c: x.cast("bigint") for c, x in removed.items()}).withColumn(text, F.col("_kept"))
+    return out.select(*named.columns, "removed_sentences", "removed_chars")
