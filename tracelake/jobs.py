@@ -384,6 +384,11 @@ def session_digests(spark: SparkSession, folder: str) -> DataFrame:
     return L.session_digests(P.events_from_lines(session_lines, None))
 
 
+def session_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    session_lines, _ = read_log_tables(spark, folder)
+    return L.session_transcripts(P.events_from_lines(session_lines, None))
+
+
 # --- loads ----------------------------------------------------------------------
 
 def _runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,11 @@ RAW_COLUMNS = ["path", "line_no", "session_id", "ts_text", "uuid", "data", "meta
 STORED_COLUMNS = [
     "day", "path", "line_no", "session_id", "ts_text", "uuid", "data", "metadata", "written_at", "line_hash", "run_id",
 ]
+# Stored tables are read by this schema, since a table can be there without any row yet.
+STORED_SCHEMA = (
+    "path string, line_no bigint, session_id string, ts_text string, uuid string, data string, metadata string, "
+    "written_at timestamp, line_hash string, run_id bigint, day date"
+)
 WINNER_ORDER = ["written_at", "path", "line_no", "run_id"]
 EMPTY_METADATA = "{}"
 
@@ -66,9 +71,9 @@ def checked_metadata(spark: SparkSession, metadata: str | None) -> str:
 
 
 def run_info(runs: DataFrame, run_id: int | None) -> dict:
-    """started_at, stored metadata and acceptance of one run (the greatest when run_id is None)."""
+    """started_at, stored metadata and acceptance of one run (when run_id is None, the greatest accepted one)."""
     meta = attach_metadata(runs).join(runs.select("run_id", "started_at"), "run_id")
-    chosen = meta.orderBy(col("run_id").desc()).first() if run_id is None else meta.filter(col("run_id") == run_id).first()
+    chosen = meta.orderBy(col("accepted").desc(), col("run_id").desc()).first() if run_id is None else meta.filter(col("run_id") == run_id).first()
     if chosen is None:
         raise ValueError(f"no loader run {run_id}")
     return chosen.asDict()
@@ -99,7 +104,7 @@ def append_landing(rows: DataFrame, landing: str) -> None:
 
 
 def read_run(spark: SparkSession, landing: str, run_id: int) -> DataFrame:
-    return spark.read.parquet(landing).filter(col("run_id") == run_id)
+    return spark.read.schema(STORED_SCHEMA).parquet(landing).filter(col("run_id") == run_id)
 
 
 # --- raw --------------------------------------------------------------------
@@ -142,7 +147,7 @@ def compact(spark: SparkSession, new_rows: DataFrame, raw: str, key: str = LOSSL
         return []
     merged = new_rows.select(*STORED_COLUMNS)
     if _path_exists(spark, raw):
-        old = spark.read.parquet(raw).filter(_days_filter(days)).select(*STORED_COLUMNS)
+        old = spark.read.schema(STORED_SCHEMA).parquet(raw).filter(_days_filter(days)).select(*STORED_COLUMNS)
         merged = merged.unionByName(old)
     order = [col("day"), col("session_id"), col("ts_text"), col("uuid")]
     deduped = dedup_stored(merged, key)
@@ -160,7 +165,7 @@ def compact(spark: SparkSession, new_rows: DataFrame, raw: str, key: str = LOSSL
 def read_raw(spark: SparkSession, raw: str) -> DataFrame:
     if not _path_exists(spark, raw):
         return empty_raw(spark)
-    return spark.read.parquet(raw)
+    return spark.read.schema(STORED_SCHEMA).parquet(raw)
 
 
 def empty_raw(spark: SparkSession) -> DataFrame:
@@ -172,7 +177,7 @@ def empty_raw(spark: SparkSession) -> DataFrame:
 
 def compact_raw(spark: SparkSession, landing: str, raw: str, run_ids: list[int] | None = None) -> DataFrame:
     """Compact landing rows (all, or only the given runs') into the raw table and return it."""
-    rows = spark.read.parquet(landing)
+    rows = spark.read.schema(STORED_SCHEMA).parquet(landing)
     if run_ids is not None:
         rows = rows.filter(col("run_id").isin(*run_ids))
     compact(spark, rows, raw)

@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -398,7 +398,6 @@ def label_until_done(
     size: int = DEFAULT_BATCH_SIZE,
     min_chars: int = DEFAULT_MIN_CHARS,
     header: str = DEFAULT_HEADER,
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Batch, label and store until nothing is pending or a round stores no new label.
 
@@ -410,7 +409,7 @@ def label_until_done(
     if snapshots.read_latest(spark, table) is None:
         upsert_into_table(spark, table, label_lines, None)
     next_reply = 0
-    for _ in range(max_rounds):
+    while True:
         labelled = snapshots.read_latest(spark, table).select("session_id")
         pending = pending_sessions(meaningful, labelled)
         batched = assign_batches(pending, size)
@@ -493,39 +492,43 @@ def label_reply_outcomes(replies: DataFrame) -> DataFrame:
 
 # --- digests from logs --------------------------------------------------------
 
-DEFAULT_MAX_MESSAGES = 2000
-DEFAULT_MAX_CHARS = 200_000
+PART_MESSAGES = 1000
 
 
-def session_digests(events: DataFrame, max_messages: int = DEFAULT_MAX_MESSAGES,
-                    max_chars: int = DEFAULT_MAX_CHARS) -> DataFrame:
-    """One digest per session from typed events of session files.
+def session_transcripts(events: DataFrame) -> DataFrame:
+    """Every session's messages with text, numbered from 0 in the order ts (null last), uuid, path, line_no.
 
-    The conversation keeps whole messages in (ts, uuid) order up to
-    `max_messages` lines and about `max_chars` characters, so one very long
-    session cannot build an unbounded string in one task. The per-session
-    limit is applied before the shuffle (a window group limit).
+    Messages are numbered over a range partitioning of all sessions, so no task sorts a whole session.
     """
-    rows = events.filter(col("session_id") != "")
-    chat_rows = rows.filter(col("type").isin("user", "assistant"))
+    said = events.filter((col("session_id") != "") & col("type").isin("user", "assistant")).select(
+        "session_id", "type", "ts", "uuid", "path", "line_no", text_of_content().alias("text")
+    ).filter(col("text") != "")
+    order = [col("session_id"), col("ts").asc_nulls_last(), col("uuid"), col("path"), col("line_no")]
+    numbered = number_rows(said, order, "_n")
+    starts = numbered.groupBy("session_id").agg(F.min("_n").alias("_start"))
+    return numbered.join(starts, "session_id").select(
+        "session_id", (col("_n") - col("_start")).alias("pos"), "type", "ts", "path", "line_no", "text"
+    )
+
+
+def session_digests(events: DataFrame) -> DataFrame:
+    """One digest per session from typed events of session files, with its whole conversation.
+
+    The text is joined in parts of `PART_MESSAGES` messages, then the few parts of each session.
+    `session_transcripts` has the messages themselves, for sessions too long for one text.
+    """
+    chat_rows = events.filter((col("session_id") != "") & col("type").isin("user", "assistant"))
     sessions = chat_rows.groupBy("session_id").agg(
-        F.min_by(col("project"), F.struct(col("ts").isNull(), col("ts"), col("uuid"))).alias("project"),
+        F.min_by(col("project"), F.struct(col("ts").isNull(), "ts", "uuid", "path", "line_no")).alias("project"),
         F.count_if(col("type") == "user").alias("user_msgs"),
     )
-    lines = chat_rows.select(
-        "session_id", "ts", "uuid", F.concat(col("type"), F.lit(": "), text_of_content()).alias("line"),
-        (text_of_content() != "").alias("_has_text"),
-    ).filter(col("_has_text"))
-    order = Window.partitionBy("session_id").orderBy(col("ts").asc_nulls_last(), col("uuid"))
-    first = lines.withColumn("_rn", F.row_number().over(order)).filter(col("_rn") <= F.lit(max_messages))
-    budget = first.withColumn(
-        "_before", F.coalesce(F.sum(F.length("line") + 1).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).filter((col("_rn") == 1) | (col("_before") < F.lit(max_chars)))
-    conversation = budget.groupBy("session_id").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("_rn", "line"))), lambda x: x["line"]), "\n"
-        ).alias("conversation")
-    )
+
+    def joined(place: str, text: Column) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(col(place), text.alias("text")))), lambda x: x["text"]), "\n")
+
+    lines = session_transcripts(events).withColumn("_part", F.floor(col("pos") / PART_MESSAGES))
+    parts = lines.groupBy("session_id", "_part").agg(joined("pos", F.concat(col("type"), F.lit(": "), col("text"))).alias("part"))
+    conversation = parts.groupBy("session_id").agg(joined("_part", col("part")).alias("conversation"))
     summaries = (
         events.filter((col("type") == "summary") & (col("summary") != ""))
         .select(session_of_file(col("path")).alias("session_id"), project_of(col("path")).alias("project"), "summary")

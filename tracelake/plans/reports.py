@@ -30,7 +30,8 @@ def _count_type(t: str) -> Column:
 
 
 def _sum(c: str) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    """The sum, 0 without values and null when it doesn't fit a bigint; a corrupt count never fails a report."""
+    return F.coalesce(F.sum(col(c).cast("decimal(20,0)")), F.lit(0)).try_cast("bigint")
 
 
 def _distinct(c: str) -> Column:
@@ -266,7 +267,8 @@ def session_stats(events: DataFrame) -> DataFrame:
 
 
 def _sum_expr(c: Column) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    """The sum, 0 without values and null when it doesn't fit a bigint; a corrupt count never fails a report."""
+    return F.coalesce(F.sum(col(c).cast("decimal(20,0)")), F.lit(0)).try_cast("bigint")
 
 
 def subagent_activity(events: DataFrame) -> DataFrame:

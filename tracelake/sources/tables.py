@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracelake.session import apply_required_conf
+
 LINE_COLUMNS = ["path", "line_no", "written_at", "line"]
 
 SESSION_LINES = "session_lines"
@@ -24,6 +26,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Days and hours of all reports are UTC, so the session is set to it."""
+    apply_required_conf(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -22,11 +22,9 @@ REPLY_SCHEMA = (
 )
 
 
-def reply_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(REPLY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true").parquet(source)
-    )
+def reply_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(REPLY_SCHEMA).option("recursiveFileLookup", "true")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
 
 
 def classification_path(work: str) -> str:
