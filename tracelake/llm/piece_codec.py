@@ -259,6 +259,6 @@ def decode_column(ids: Column, model: bytes) -> Column:
 
     def run(lists: pa.Array) -> pa.Array:
         own = codec(model)
-        return pa.array((None if x is None else own.decode(x.values.to_numpy(zero_copy_only=False).tolist()) for x in lists), pa.string())
+        return pa.array((None if not x.is_valid else own.decode(x.values.to_numpy(zero_copy_only=False).tolist()) for x in lists), pa.string())
 
     return F.arrow_udf(run, "string")(ids)

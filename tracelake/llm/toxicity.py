@@ -154,8 +154,8 @@ class Network:
         }
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 14, batch: int = 256, rate: float = 0.01, seed: int = 7) -> Network | None:
-    """A network fitted to texts labelled 0 or 1; None without both classes."""
+def train(texts: list[str], labels: list[int], steps: int = 170, batch: int = 256, rate: float = 0.01, seed: int = 7) -> Network | None:
+    """A network fitted to texts labelled 0 or 1; None without both classes. Small samples are gone through more often to reach `steps`."""
     if len(set(labels)) < 2:
         return None
     rng = np.random.default_rng(seed)
@@ -170,6 +170,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 14, batch: int = 25
     everything, wanted = list(index), np.array(labels, np.float32)
     mean, square, step = {k: np.zeros_like(x) for k, x in network.w.items()}, {k: np.zeros_like(x) for k, x in network.w.items()}, 0
     bounds = np.cumsum([0, *map(len, places)])
+    rounds = max(14, steps // (len(texts) // batch + 1))
     for turn in range(rounds):
         if turn < rounds // 2:
             chosen = np.stack([own[rng.integers(len(own))] for own in places])
