@@ -29,9 +29,9 @@ def _count_type(t: str) -> Column:
     return F.count_if(col("type") == t)
 
 
-def _sum(c: str) -> Column:
+def _sum(c: str | Column) -> Column:
     """The sum, 0 without values and null when it doesn't fit a bigint; a corrupt count never fails a report."""
-    return F.coalesce(F.sum(col(c).cast("decimal(20,0)")), F.lit(0)).try_cast("bigint")
+    return F.coalesce(F.sum((col(c) if isinstance(c, str) else c).cast("decimal(20,0)")), F.lit(0)).try_cast("bigint")
 
 
 def _distinct(c: str) -> Column:
@@ -268,7 +268,7 @@ def session_stats(events: DataFrame) -> DataFrame:
 
 def _sum_expr(c: Column) -> Column:
     """The sum, 0 without values and null when it doesn't fit a bigint; a corrupt count never fails a report."""
-    return F.coalesce(F.sum(col(c).cast("decimal(20,0)")), F.lit(0)).try_cast("bigint")
+    return F.coalesce(F.sum((col(c) if isinstance(c, str) else c).cast("decimal(20,0)")), F.lit(0)).try_cast("bigint")
 
 
 def subagent_activity(events: DataFrame) -> DataFrame:
