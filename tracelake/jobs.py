@@ -32,13 +32,22 @@ from tracelake.sources.tables import (
     read_table,
 )
 
+TOKENS = ["input_tokens", "output_tokens", "cache_read", "cache_creation"]
+SESSION_FIELDS = ["type", "subtype", "path", "project", "session_id", "ts", "tool_uses", *TOKENS]
+
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return P.events_from_folder(spark, folder)
 
 
-def _blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return content_blocks(_events(spark, folder))
+def _fields(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """Typed events with the named fields only; a report shuffles no more than it reads."""
+    return P.fields_from_lines(*read_log_tables(spark, folder), list(fields))
+
+
+def _tool_fields(spark: SparkSession, folder: str, fields: list[str], *block_fields: str) -> DataFrame:
+    """Content blocks with the named fields of their record and of themselves, and their block_type."""
+    return P.fields_from_lines(*read_log_tables(spark, folder), fields, ["block_type", *block_fields])
 
 
 # --- scans, validity, keys ---------------------------------------------------
@@ -93,172 +102,172 @@ def typed_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def content_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _blocks(spark, folder).select(
+    return content_blocks(_events(spark, folder)).select(
         "path", "line_no", "pos", "session_id", "ts", "project", "type", "block_type", "tool_name",
         "command", "description", "file_path", "pattern", "subagent_type", "prompt",
     )
 
 
 def late_lines(spark: SparkSession, folder: str, lag_seconds: int = 86400) -> DataFrame:
-    return R.late_lines(_events(spark, folder), lag_seconds)
+    return R.late_lines(_fields(spark, folder, "path", "ts", "written_at"), lag_seconds)
 
 
 # --- reports over events -----------------------------------------------------
 
 def overview(spark: SparkSession, folder: str) -> DataFrame:
-    return R.overview(_events(spark, folder))
+    return R.overview(_fields(spark, folder, "type", "session_id", "project"))
 
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_activity(_events(spark, folder))
+    return R.daily_activity(_fields(spark, folder, "type", "ts", "session_id", "output_tokens"))
 
 
 def project_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return R.project_activity(_events(spark, folder))
+    return R.project_activity(_fields(spark, folder, "type", "project", "session_id", "output_tokens"))
 
 
 def model_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return R.model_usage(_events(spark, folder))
+    return R.model_usage(_fields(spark, folder, "type", "model", "session_id", *TOKENS))
 
 
 def hourly_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return R.hourly_distribution(_events(spark, folder))
+    return R.hourly_distribution(_fields(spark, folder, "type", "ts"))
 
 
 def tokens_per_turn(spark: SparkSession, folder: str) -> DataFrame:
-    return R.tokens_per_turn(_events(spark, folder))
+    return R.tokens_per_turn(_fields(spark, folder, "type", "model", *TOKENS))
 
 
 def longest_sessions(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return R.longest_sessions(_events(spark, folder), k)
+    return R.longest_sessions(_fields(spark, folder, "type", "session_id", "project", "ts", "output_tokens"), k)
 
 
 def top_sessions_by_tokens(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return R.top_sessions_by_tokens(_events(spark, folder), k)
+    return R.top_sessions_by_tokens(_fields(spark, folder, "type", "session_id", "project", "ts", "output_tokens"), k)
 
 
 def first_questions(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
-    return R.first_questions(_events(spark, folder), k)
+    return R.first_questions(_fields(spark, folder, "type", "parent_uuid", "session_id", "project", "ts", "content_text"), k)
 
 
 def slowest_turns(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return R.slowest_turns(_events(spark, folder), k)
+    return R.slowest_turns(_fields(spark, folder, "type", "subtype", "project", "session_id", "ts", "duration_ms"), k)
 
 
 def turn_duration_by_project(spark: SparkSession, folder: str) -> DataFrame:
-    return R.turn_duration_by_project(_events(spark, folder))
+    return R.turn_duration_by_project(_fields(spark, folder, "type", "subtype", "project", "duration_ms"))
 
 
 def weekly_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return R.weekly_tokens(_events(spark, folder))
+    return R.weekly_tokens(_fields(spark, folder, "type", "ts", *TOKENS))
 
 
 def pr_links(spark: SparkSession, folder: str) -> DataFrame:
-    return R.pr_links(_events(spark, folder))
+    return R.pr_links(_fields(spark, folder, "type", "ts", "pr_repository", "pr_number", "pr_url"))
 
 
 def session_summaries(spark: SparkSession, folder: str) -> DataFrame:
-    return R.session_summaries(_events(spark, folder))
+    return R.session_summaries(_fields(spark, folder, "type", "path", "line_no", "project", "summary"))
 
 
 def git_branches(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
-    return R.git_branches(_events(spark, folder), k)
+    return R.git_branches(_fields(spark, folder, "type", "git_branch", "project", "session_id"), k)
 
 
 def versions_over_time(spark: SparkSession, folder: str) -> DataFrame:
-    return R.versions_over_time(_events(spark, folder))
+    return R.versions_over_time(_fields(spark, folder, "type", "version", "ts", "session_id"))
 
 
 def cache_hit_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    return R.cache_hit_ratio(_events(spark, folder))
+    return R.cache_hit_ratio(_fields(spark, folder, "type", "ts", "cache_read", "cache_creation"))
 
 
 def history_entries(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return R.history_entries(_events(spark, folder), k)
+    return R.history_entries(_fields(spark, folder, "path", "ts", "history_project", "display"), k)
 
 
 def session_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return R.session_stats(_events(spark, folder))
+    return R.session_stats(_fields(spark, folder, *SESSION_FIELDS))
 
 
 def daily_model_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_model_usage(_events(spark, folder))
+    return R.daily_model_usage(_fields(spark, folder, "type", "model", "ts", "session_id", *TOKENS))
 
 
 def subagent_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return R.subagent_activity(_events(spark, folder))
+    return R.subagent_activity(_fields(spark, folder, "type", "path", "project", "session_id", "ts", "output_tokens"))
 
 
 def pr_links_by_repo(spark: SparkSession, folder: str) -> DataFrame:
-    return R.pr_links_by_repo(_events(spark, folder))
+    return R.pr_links_by_repo(_fields(spark, folder, "type", "ts", "session_id", "pr_repository", "pr_number"))
 
 
 def history_by_project(spark: SparkSession, folder: str) -> DataFrame:
-    return R.history_by_project(_events(spark, folder))
+    return R.history_by_project(_fields(spark, folder, "path", "ts", "history_project", "display"))
 
 
 def cache_hit_by_model(spark: SparkSession, folder: str) -> DataFrame:
-    return R.cache_hit_by_model(_events(spark, folder))
+    return R.cache_hit_by_model(_fields(spark, folder, "type", "model", "input_tokens", "cache_read", "cache_creation"))
 
 
 def weekly_active_projects(spark: SparkSession, folder: str) -> DataFrame:
-    return R.weekly_active_projects(_events(spark, folder))
+    return R.weekly_active_projects(_fields(spark, folder, "type", "ts", "project", "session_id", "output_tokens"))
 
 
 def version_adoption_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return R.version_adoption_daily(_events(spark, folder))
+    return R.version_adoption_daily(_fields(spark, folder, "type", "version", "ts", "session_id"))
 
 
 def project_model_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return R.project_model_usage(_events(spark, folder))
+    return R.project_model_usage(_fields(spark, folder, "type", "project", "model", "session_id", "input_tokens", "output_tokens"))
 
 
 # --- reports over content blocks ---------------------------------------------
 
 def tool_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return R.tool_usage(_blocks(spark, folder))
+    return R.tool_usage(_tool_fields(spark, folder, ["type", "session_id"], "tool_name"))
 
 
 def bash_commands(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
-    return R.bash_commands(_blocks(spark, folder), k)
+    return R.bash_commands(_tool_fields(spark, folder, ["type"], "tool_name", "command", "description"), k)
 
 
 def file_access(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
-    return R.file_access(_blocks(spark, folder), k)
+    return R.file_access(_tool_fields(spark, folder, ["type"], "tool_name", "file_path"), k)
 
 
 def grep_patterns(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
-    return R.grep_patterns(_blocks(spark, folder), k)
+    return R.grep_patterns(_tool_fields(spark, folder, ["type", "session_id"], "tool_name", "pattern"), k)
 
 
 def subagent_usage(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
-    return R.subagent_usage(_blocks(spark, folder), k)
+    return R.subagent_usage(_tool_fields(spark, folder, ["type"], "tool_name", "subagent_type", "prompt"), k)
 
 
 def project_tool_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return R.project_tool_usage(_blocks(spark, folder))
+    return R.project_tool_usage(_tool_fields(spark, folder, ["type", "session_id", "project", "ts"], "tool_name"))
 
 
 def session_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
-    return R.session_tool_calls(_blocks(spark, folder))
+    return R.session_tool_calls(_tool_fields(spark, folder, ["type", "session_id", "path", "ts"], "tool_name"))
 
 
 # --- approximate reports -----------------------------------------------------
 
 def approx_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_overview(_events(spark, folder))
+    return A.approx_overview(_fields(spark, folder, "type", "session_id", "project"))
 
 
 def approx_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_daily_sessions(_events(spark, folder))
+    return A.approx_daily_sessions(_fields(spark, folder, "type", "ts", "session_id", "output_tokens"))
 
 
 def approx_turn_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_turn_duration_quantiles(_events(spark, folder))
+    return A.approx_turn_duration_quantiles(_fields(spark, folder, "type", "subtype", "project", "duration_ms"))
 
 
 def frequent_bash_commands(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
-    return A.frequent_bash_commands(_blocks(spark, folder), support)
+    return A.frequent_bash_commands(_tool_fields(spark, folder, ["type"], "tool_name", "command"), support)
 
 
 
@@ -367,7 +376,7 @@ def label_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_session_activity(spark: SparkSession, folder: str) -> DataFrame:
     session_lines, _ = read_log_tables(spark, folder)
-    stats = R.session_stats(P.events_from_lines(session_lines, None))
+    stats = R.session_stats(P.fields_from_lines(session_lines, None, SESSION_FIELDS))
     return L.labelled_session_activity(upsert_labels(spark, folder), stats)
 
 
@@ -438,4 +447,4 @@ def ingest_changed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def thread_depths(spark: SparkSession, folder: str) -> DataFrame:
     session_lines, _ = read_log_tables(spark, folder)
-    return T.thread_depths(P.events_from_lines(session_lines, None))
+    return T.thread_depths(P.fields_from_lines(session_lines, None, ["session_id", "uuid", "parent_uuid"]))

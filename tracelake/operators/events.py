@@ -11,7 +11,7 @@ Every report reads these two tables. Field rules:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.jsontext import (
@@ -74,55 +74,65 @@ CHAT_TYPES = ("user", "assistant")
 SYNTHETIC_MODEL = "<synthetic>"
 
 
+def event_fields() -> dict[str, Column]:
+    """Every typed field, read from a record's `doc` (the parsed object), `path`, `line_no` and `written_at`."""
+    doc = F.col("doc")
+    return {
+        "path": F.col("path"),
+        "line_no": F.col("line_no"),
+        "project": project_of(F.col("path")),
+        **{name: json_string(doc, p) for name, p in STRING_FIELDS.items()},
+        "ts": json_timestamp(doc, "$.timestamp"),
+        **{name: json_int(doc, p) for name, p in INTEGER_FIELDS.items()},
+        "content_text": json_text_of_array(doc, "$.message.content"),
+        "tool_uses": tool_use_count(),
+        "written_at": F.col("written_at"),
+    }
+
+
 def typed_records(records: DataFrame) -> DataFrame:
     """Type records that carry `doc` (the parsed object), `path`, `line_no` and `written_at`.
 
-    The result keeps `doc` and `written_at` for operators that need more than the
+    The result keeps `doc`, `tool_uses` and `written_at` for operators that need more than the
     public columns; `public_events` drops them.
     """
-    doc = F.col("doc")
-    cols = [
-        F.col("path"),
-        F.col("line_no"),
-        project_of(F.col("path")).alias("project"),
-        *[json_string(doc, p).alias(name) for name, p in STRING_FIELDS.items()],
-        json_timestamp(doc, "$.timestamp").alias("ts"),
-        *[json_int(doc, p).alias(name) for name, p in INTEGER_FIELDS.items()],
-        json_text_of_array(doc, "$.message.content").alias("content_text"),
-        F.col("written_at"),
-        doc,
-    ]
-    return records.select(*cols)
+    return records.select(*[c.alias(name) for name, c in event_fields().items()], "doc")
 
 
 def public_events(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS)
 
 
+def block_structs(names: list[str]) -> Column:
+    """The elements of `doc`'s message.content as structs of the named fields; NULL when it is no array."""
+    return F.transform(
+        json_array(F.col("doc"), "$.message.content"),
+        lambda b: F.struct(*[json_string(b, BLOCK_STRING_FIELDS[name]).alias(name) for name in names]),
+    )
+
+
 def content_blocks(events: DataFrame) -> DataFrame:
     """One row per element of each record's message.content array (inner: no array, no rows)."""
     exploded = events.select(
         "path", "line_no", "session_id", "ts", "project", "type",
-        F.posexplode(json_array(F.col("doc"), "$.message.content")).alias("pos", "block"),
+        F.posexplode(block_structs(list(BLOCK_STRING_FIELDS))).alias("pos", "block"),
     )
-    block = F.col("block")
     return exploded.select(
-        "path", "line_no", F.col("pos").cast("bigint").alias("pos"), "session_id", "ts", "project", "type",
-        *[json_string(block, p).alias(name) for name, p in BLOCK_STRING_FIELDS.items()],
+        "path", "line_no", F.col("pos").cast("bigint").alias("pos"), "session_id", "ts", "project", "type", "block.*"
     )
 
 
-def _block_is(block: F.Column, block_type: str) -> F.Column:
+def _block_is(block: Column, block_type: str) -> Column:
     return json_string(block, "$.type") == block_type
 
 
-def tool_use_count(doc_col: str = "doc") -> F.Column:
+def tool_use_count(doc_col: str = "doc") -> Column:
     """Number of tool_use blocks in a record's content array, without exploding it."""
     blocks = json_array(F.col(doc_col), "$.message.content")
     return F.coalesce(F.size(F.filter(blocks, lambda b: _block_is(b, "tool_use"))), F.lit(0)).cast("bigint")
 
 
-def text_of_content(doc_col: str = "doc") -> F.Column:
+def text_of_content(doc_col: str = "doc") -> Column:
     """Plain text of message.content: the string, or the 'text' fields of its text blocks joined by newlines."""
     doc = F.col(doc_col)
     content = F.try_variant_get(doc, "$.message.content", "variant")

@@ -6,19 +6,23 @@
 Copies of one delivered line (same path and line_no) need no separate pass:
 they are identical, share their record key and collapse in the dedup
 aggregate. The whole chain is one scan stage plus one shuffle.
+
+A report names the fields it reads. They are typed in the scan stage, and only
+they go through the dedup shuffle, not the log text or its parsed form.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracelake.operators.dedup import LOSSLESS, latest_per_key, with_key_texts
-from tracelake.operators.events import content_blocks, public_events, typed_records
+from tracelake.operators.events import block_structs, event_fields, public_events, typed_records
 from tracelake.operators.scan import scan_all_logs
 from tracelake.operators.validate import check_lines, valid_lines
 from tracelake.sources.tables import read_log_tables
 
-RECORD_CARRY = ["written_at", "path", "line_no", "source", "text", "doc"]
+RECORD_CARRY = ["written_at", "path", "line_no", "doc"]
 
 
 def checked_lines(session_lines: DataFrame | None, history_lines: DataFrame | None, distinct: bool = True) -> DataFrame:
@@ -37,6 +41,20 @@ def events_from_lines(session_lines: DataFrame | None, history_lines: DataFrame
     return typed_records(deduped_records(session_lines, history_lines, key))
 
 
+def fields_from_lines(
+    session_lines: DataFrame | None, history_lines: DataFrame | None, fields: list[str],
+    block_fields: list[str] | None = None, key: str = LOSSLESS,
+) -> DataFrame:
+    """The named fields of typed events, and with `block_fields` one row per content block with those as well."""
+    typed = event_fields()
+    carried = [typed[name].alias(name) for name in fields]
+    if block_fields:
+        carried.append(block_structs(block_fields).alias("blocks"))
+    keyed = with_key_texts(valid_lines(checked_lines(session_lines, history_lines, distinct=False)))
+    events = latest_per_key(keyed.withColumn("event", F.struct(*carried)), key, carry=["event"]).select("event.*")
+    return events.select(*fields, F.explode("blocks").alias("block")).select(*fields, "block.*") if block_fields else events
+
+
 def events_from_folder(spark: SparkSession, folder: str, key: str = LOSSLESS) -> DataFrame:
     session_lines, history_lines = read_log_tables(spark, folder)
     return events_from_lines(session_lines, history_lines, key)
@@ -44,7 +62,3 @@ def events_from_folder(spark: SparkSession, folder: str, key: str = LOSSLESS) ->
 
 def typed_events(session_lines: DataFrame | None, history_lines: DataFrame | None, key: str = LOSSLESS) -> DataFrame:
     return public_events(events_from_lines(session_lines, history_lines, key))
-
-
-def blocks_from_lines(session_lines: DataFrame | None, history_lines: DataFrame | None, key: str = LOSSLESS) -> DataFrame:
-    return content_blocks(events_from_lines(session_lines, history_lines, key))

@@ -20,7 +20,7 @@ from tracelake.functions.measures import (
     week_start,
 )
 from tracelake.functions.paths import in_subagents
-from tracelake.operators.events import CHAT_TYPES, SYNTHETIC_MODEL, tool_use_count
+from tracelake.operators.events import CHAT_TYPES, SYNTHETIC_MODEL
 
 col = F.col
 
@@ -254,7 +254,7 @@ def session_stats(events: DataFrame) -> DataFrame:
         asst_sum("input_tokens").alias("input_tokens"),
         asst_sum("cache_read").alias("cache_read"),
         asst_sum("cache_creation").alias("cache_creation"),
-        _sum_expr(F.when(is_asst, tool_use_count())).alias("tool_calls"),
+        _sum_expr(F.when(is_asst, col("tool_uses"))).alias("tool_calls"),
         F.count_if((col("type") == "system") & (col("subtype") == "turn_duration")).alias("turns"),
         F.count_distinct(F.when(in_subagents(col("path")), col("path"))).alias("subagent_files"),
     )
