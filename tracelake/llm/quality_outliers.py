@@ -33,6 +33,9 @@ WINDOW = 8
 STATISTICS = ["symbols", "capitals", "lines", "repeats", "length"]
 #: Least standard deviation of a statistic: a clean source may have no symbol at all, yet one symbol is no fault.
 FLOOR = 0.06
+#: Estimates of up to this many groups (about 300 bytes each) go to every task; more are joined by group and part.
+BROADCAST_GROUPS = 50_000
+PARTS = 64
 
 
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -72,6 +75,14 @@ def _statistics() -> list[Column]:
     ]
 
 
+def _join_groups(rows: DataFrame, table: DataFrame, key: str, few: bool, how: str = "inner") -> DataFrame:
+    """Join rows with a table of one row for each group. No group goes to one task, not even that of all texts."""
+    if few:
+        return rows.join(F.broadcast(table), key, how)
+    parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(PARTS - 1).cast("bigint")))
+    return rows.join(table.withColumn("part", parts), [key, "part"], how)
+
+
 def _estimate(rows: DataFrame) -> DataFrame:
     """Per group: mean vector and Cholesky factor of the covariance, from sums alone."""
     p = len(STATISTICS)
@@ -109,10 +120,11 @@ def _bulk(rows: DataFrame, share: float, steps: int, least: int) -> DataFrame:
     p = len(STATISTICS)
     plain = [F.lit(FLOOR if i == k else 0.0).alias(f"l{i}{k}") for i in range(p) for k in range(i + 1)]
     current = materialize(medians.where((F.col("n") >= least) | (F.col("group.level") == 0)).select("*", *plain).drop("n"))  # a row for each group
+    few = current.count() <= BROADCAST_GROUPS
     for _ in range(steps):
-        measured = _measured(rows.join(current, "group"))
+        measured = _measured(_join_groups(rows, current, "group", few))
         near = measured.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("within"))
-        current = materialize(_estimate(measured.join(near, "group").where(F.col("distance") <= F.col("within"))))
+        current = materialize(_estimate(_join_groups(measured, near, "group", few).where(F.col("distance") <= F.col("within"))))
     return current
 
 
@@ -130,12 +142,13 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
         F.struct(F.lit(level).alias("level"), F.coalesce(F.concat(F.lit("="), a), F.lit("")).alias("lang"), F.coalesce(F.concat(F.lit("="), b), F.lit("")).alias("source"))
         for level, a, b in levels
     ]
-    rows = counted.select(given, F.array(*groups).alias("groups"), *_statistics())
-    bulk = materialize(_bulk(rows.where("row.n_words > 0").select(F.explode("groups").alias("group"), *STATISTICS), share, steps, least))
+    rows = counted.select(given, F.array(*groups).alias("groups"), (F.monotonically_increasing_id() % PARTS).alias("part"), *_statistics())
+    bulk = materialize(_bulk(rows.where("row.n_words > 0").select(F.explode("groups").alias("group"), "part", *STATISTICS), share, steps, least))
+    few = bulk.count() <= BROADCAST_GROUPS
     # The narrowest group that has an estimate judges the text.
     known = [bulk.select(F.col("group").alias(f"group{level}"), F.struct(*[c for c in bulk.columns if c != "group"]).alias(f"bulk{level}")) for level in (2, 1, 0)]
     for at, own in enumerate(known):
-        rows = rows.withColumn(own.columns[0], F.col("groups")[at]).join(own, own.columns[0], "left")
+        rows = _join_groups(rows.withColumn(own.columns[0], F.col("groups")[at]), own, own.columns[0], few, "left")
     measured = _measured(rows.select("row", *STATISTICS, F.coalesce("bulk2", "bulk1", "bulk0").alias("bulk")).select("row", *STATISTICS, "bulk.*"))
     # The nearest part of a normal cloud is narrower than the whole.
     judged = measured.select("row.*", F.when(F.col("row.n_words") > 0, F.sqrt(F.col("distance") / _consistency(share))).alias("distance"))
