@@ -31,10 +31,11 @@ class Rule(NamedTuple):
     least: int
 
 
+# A pattern asks for its length itself where shorter matches can't hide a longer one: nearly every word has a match of [0-9a-f]+.
 RULES = [
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
-    Rule("hex", 1, r"[0-9a-f]+", 0, 32),
+    Rule("access", 1, r"AKIA[A-Z0-9]{12,}", 0, 16),
+    Rule("hex", 1, r"[0-9a-f]{32,}", 0, 32),
     Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 27),
     Rule("signed_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 30),
 ]
