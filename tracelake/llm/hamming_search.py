@@ -48,15 +48,16 @@ def nearest_codes(codes: DataFrame, asks: Column, k: int = 10) -> DataFrame:
     entries = materialize(
         rows.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k + 1).groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
-    queries = materialize(rows.where(asks).select(F.col("id").alias("query_id"), F.col("code").alias("asked")))
+    queries = materialize(rows.where(asks).select(F.col("id").alias("query_id"), F.col("code").alias("asked"), F.lit(0).alias("radius")))
     index = entries.select("code", "ids", F.posexplode("code").alias("segment", "value"))
+    # The values at each distance from 0: 65,536 rows, whatever the input.
     masks = spark.range(1 << SEGMENT).select(F.col("id").cast("int").alias("mask"), F.bit_count("id").alias("radius"))
     best = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
 
     open_queries, found, results = queries, None, []
     for radius in range(SEGMENT + 1):
-        values = open_queries.select("query_id", "asked", F.posexplode("asked").alias("segment", "own"), F.lit(radius).alias("radius"))
-        values = values.join(F.broadcast(masks.where(F.col("radius") == radius)), "radius").withColumn("value", F.col("own").bitwiseXOR(F.col("mask")))
+        values = open_queries.select("query_id", "asked", "radius", F.posexplode("asked").alias("segment", "own"))
+        values = values.join(F.broadcast(masks), "radius").withColumn("value", F.col("own").bitwiseXOR(F.col("mask")))
         met = values.join(index, ["segment", "value"]).where(F.size("asked") == F.size("code"))
         met = met.select("query_id", _distance("asked", "code").alias("distance"), F.explode("ids").alias("neighbor_id"), F.size("asked").alias("segments"))
         met = met.where(F.col("neighbor_id") != F.col("query_id"))
@@ -67,7 +68,7 @@ def nearest_codes(codes: DataFrame, asks: Column, k: int = 10) -> DataFrame:
         done = found.where((F.col("position") == k) & (F.col("distance") < F.col("segments") * (radius + 1))).select("query_id")
         results.append(found.join(done, "query_id") if radius < SEGMENT else found)
         found = found.drop("position")
-        open_queries = materialize(open_queries.join(done, "query_id", "left_anti"))
+        open_queries = materialize(open_queries.join(done, "query_id", "left_anti").withColumn("radius", F.col("radius") + 1))
         if open_queries.isEmpty():
             break
     out = results[0]
