@@ -76,8 +76,11 @@ def _checked(spark: SparkSession, folder: str) -> DataFrame:
     return P.checked_lines(*read_log_tables(spark, folder), distinct=True)
 
 
-def filter_valid_json(spark: SparkSession, folder: str) -> DataFrame:
-    return _checked(spark, folder).select(*V.CHECKED_COLUMNS)
+def filter_valid_json(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Every line with its `valid` flag; bad lines are also written to the table `quarantine`."""
+    checked = _checked(spark, folder)
+    V.write_quarantine(checked, quarantine or work_dir(spark, "quarantine"))
+    return checked.select(*V.CHECKED_COLUMNS)
 
 
 def ingest_error_budget(spark: SparkSession, folder: str, max_ratio: float = V.DEFAULT_MAX_BAD_RATIO) -> DataFrame:
@@ -335,24 +338,12 @@ def write_batches(spark: SparkSession, folder: str, out_dir: str | None = None,
 def prepare_label_batches(spark: SparkSession, folder: str, out_dir: str | None = None,
                           header: str = L.DEFAULT_HEADER, size: int = L.DEFAULT_BATCH_SIZE,
                           min_chars: int = L.DEFAULT_MIN_CHARS) -> DataFrame:
-    """The preparation job: progress counts, then one prompt file per pending batch."""
-    out_dir = out_dir or work_dir(spark, "batches")
-    meaningful = L.meaningful_sessions(_digests(spark, folder), min_chars)
-    ids = L.classified_ids(_label_lines(spark, folder))
-    pending = L.pending_sessions(meaningful, ids)
-    progress = L.classification_progress(meaningful, ids, pending).first()
-    written = L.write_batches(L.render_prompts(L.assign_batches(pending, size), header), out_dir)
-    return written.select(
-        "batch_name", F.col("batch_id").alias("_b"), "chars",
-    ).join(
-        L.assign_batches(pending, size).groupBy(F.col("batch_id").alias("_b")).agg(F.count(F.lit(1)).alias("n_sessions")),
-        "_b",
-    ).select(
-        "batch_name", "n_sessions", "chars",
-        F.lit(progress["meaningful"]).cast("bigint").alias("meaningful"),
-        F.lit(progress["classified"]).cast("bigint").alias("classified"),
-        F.lit(progress["remaining"]).cast("bigint").alias("remaining"),
+    """The preparation job: one prompt file per pending batch, with the run's progress on every row."""
+    written, counts = L.prepare_batches(
+        _digests(spark, folder), _label_lines(spark, folder), out_dir or work_dir(spark, "batches"), header, size, min_chars
     )
+    print(f"{counts['batches']} batches with {counts['total_chars']} characters; {counts['remaining']} of {counts['meaningful']} sessions were left to label")
+    return written.select("*", *[F.lit(counts[c]).cast("bigint").alias(c) for c in ("meaningful", "classified", "remaining")])
 
 
 def audit_batches(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -362,22 +353,31 @@ def audit_batches(spark: SparkSession, folder: str, out_dir: str | None = None)
     return L.audit_batches(spark, out_dir)
 
 
-def parse_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return L.parse_labels(_replies(spark, folder))
+def parse_labels(spark: SparkSession, folder: str, rejected: str | None = None) -> DataFrame:
+    """Accepted labels of all replies; the other lines go to the table `rejected`."""
+    replies = _replies(spark, folder)
+    L.rejected_reply_lines(replies).write.parquet(rejected or work_dir(spark, "rejected-labels"))
+    return L.parse_labels(replies)
 
 
-def upsert_labels(spark: SparkSession, folder: str) -> DataFrame:
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return L.upsert_labels(_label_lines(spark, folder), _replies(spark, folder))
 
 
+def upsert_labels(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Bring the stored classification table up to date and return it."""
+    stored = L.upsert_into_table(spark, table or work_dir(spark, "labels"), _label_lines(spark, folder), _replies(spark, folder))
+    return stored.select(*L.CLASSIFICATION_COLUMNS)
+
+
 def label_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return L.label_flag_counts(upsert_labels(spark, folder), _digests(spark, folder))
+    return L.label_flag_counts(_labels(spark, folder), _digests(spark, folder))
 
 
 def labelled_session_activity(spark: SparkSession, folder: str) -> DataFrame:
     session_lines, _ = read_log_tables(spark, folder)
     stats = R.session_stats(P.fields_from_lines(session_lines, None, SESSION_FIELDS))
-    return L.labelled_session_activity(upsert_labels(spark, folder), stats)
+    return L.labelled_session_activity(_labels(spark, folder), stats)
 
 
 def labelling_backlog_by_project(spark: SparkSession, folder: str, min_chars: int = L.DEFAULT_MIN_CHARS) -> DataFrame:

@@ -20,9 +20,14 @@ from tracelake.session import materialize
 _ROW_BITS = 33
 
 
-def number_rows(df: DataFrame, order: list[Column], out: str = "row_number", partitions: int | None = None) -> DataFrame:
-    """Add `out`, the 0-based position of each row in `order` (which must be a total order)."""
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+def number_rows(df: DataFrame, order: list[Column], out: str = "row_number", partitions: int | None = None, ranges: int | None = None) -> DataFrame:
+    """Add `out`, the 0-based position of each row in `order` (which must be a total order).
+
+    Only the first `ranges` columns of `order` (default: all) tell partitions apart. Spark
+    samples those to plan the ranges, so leave out columns that hold long texts.
+    """
+    first = order[:ranges]
+    ranged = df.repartitionByRange(partitions, *first) if partitions else df.repartitionByRange(*first)
     local = (
         ranged.sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())

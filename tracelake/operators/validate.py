@@ -57,8 +57,8 @@ def error_budget(checked: DataFrame, max_ratio: float = DEFAULT_MAX_BAD_RATIO) -
     )
 
 
-class ErrorBudgetExceeded(RuntimeError):
-    pass
+class ErrorBudgetExceeded(ValueError):
+    """A log layout has more bad lines than a load may have."""
 
 
 def enforce_budget(budget_rows: list, fail: bool) -> None:

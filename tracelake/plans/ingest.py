@@ -18,14 +18,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelake.session import materialize
 from tracelake.functions.jsontext import is_single_object, json_timestamp, strip_ws
 from tracelake.operators.dedup import KEY_TEXTS, LOSSLESS, key_columns, with_key_texts
 from tracelake.operators.scan import scan_all_logs
-from tracelake.operators.validate import check_lines, error_budget, valid_lines
+from tracelake.operators.validate import check_lines, enforce_budget, error_budget, valid_lines
+from tracelake.sources.files import read_log_directory
 
 col = F.col
 
@@ -213,12 +214,11 @@ def load_lines(
 ) -> LoadResult:
     """One load: check metadata, validate, quarantine, check the budget, append, compact."""
     stored_meta = checked_metadata(spark, metadata)
-    checked = check_lines(scan_all_logs(session_lines, history_lines, distinct=True))
-    checked = materialize(checked)
+    read = Observation()  # blank lines are read as well, but go no further
+    scanned = scan_all_logs(session_lines, history_lines, distinct=True).observe(read, F.count(F.lit(1)).alias("lines"))
+    checked = materialize(check_lines(scanned))
     budget = [r.asDict() for r in error_budget(checked, max_bad_ratio).collect()]
-    over = [b["source"] for b in budget if b["exceeded"]]
-    if fail_on_budget and over:
-        raise ValueError(f"bad-line ratio exceeded for {', '.join(sorted(over))}")
+    enforce_budget(budget, fail_on_budget)
     (
         checked.filter(~col("valid")).select("source", "path", "line_no", "line", F.lit(run_id).alias("run_id"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
@@ -228,14 +228,19 @@ def load_lines(
     new_rows = read_run(spark, f"{work}/landing", run_id)
     days = compact(spark, new_rows, f"{work}/raw", key)
     totals = checked.agg(
-        F.count_distinct("path").alias("files"), F.count(F.lit(1)).alias("lines"),
-        F.count_if(~col("valid")).alias("bad"),
+        F.count_distinct("path").alias("files"), F.count_if(~col("valid")).alias("bad"),
     ).first()
     stats = {
-        "run_id": run_id, "files": totals["files"], "lines_read": totals["lines"], "bad_lines": totals["bad"],
+        "run_id": run_id, "files": totals["files"], "lines_read": read.get["lines"], "bad_lines": totals["bad"],
         "rows_appended": new_rows.count(), "days_rewritten": len(days),
     }
-    return LoadResult(read_raw(spark, f"{work}/raw"), stats, budget)
+    table = read_raw(spark, f"{work}/raw")
+    return LoadResult(table, {**stats, "rows_stored": table.count()}, budget)
+
+
+def load_log_directory(spark: SparkSession, base: str, work: str, run_id: int = 1, metadata: str | None = EMPTY_METADATA, **load_options) -> LoadResult:
+    """Load the logs of every log root below the folder `base`; paths are stored without `base`."""
+    return load_lines(spark, *read_log_directory(spark, base), work, run_id, metadata, **load_options)
 
 
 def ingest_once(

@@ -126,7 +126,7 @@ def batch_order() -> list[Column]:
 
 def assign_batches(pending: DataFrame, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Number pending digests in session id order and cut them into batches of `size`."""
-    numbered = number_rows(pending, batch_order(), out="_n")
+    numbered = number_rows(pending, batch_order(), out="_n", ranges=1)
     return numbered.select(
         (col("_n") / F.lit(size)).cast("bigint").alias("batch_id"),
         (col("_n") % F.lit(size)).cast("bigint").alias("pos"),
@@ -204,6 +204,24 @@ def write_batches(prompts: DataFrame, out_dir: str) -> DataFrame:
     return materialize(written)
 
 
+def prepare_batches(
+    digests: DataFrame, label_lines: DataFrame, out_dir: str, header: str = DEFAULT_HEADER, size: int = DEFAULT_BATCH_SIZE, min_chars: int = DEFAULT_MIN_CHARS
+) -> tuple[DataFrame, dict]:
+    """Write a prompt file for each batch of sessions still to label.
+
+    Returns a row per file (batch_name, n_sessions, chars) and the run's counts: meaningful,
+    classified and remaining sessions, batches and total_chars.
+    """
+    meaningful = meaningful_sessions(digests, min_chars)
+    ids = classified_ids(label_lines)
+    pending = pending_sessions(meaningful, ids)
+    counts = classification_progress(meaningful, ids, pending).first().asDict()
+    prompts = materialize(render_prompts(assign_batches(pending, size), header))
+    written = write_batches(prompts, out_dir).join(prompts.select("batch_id", "n_sessions"), "batch_id")
+    totals = batch_stats(prompts).first().asDict()
+    return written.select("batch_name", "n_sessions", "chars"), {**counts, **totals}
+
+
 def batch_stats(prompts: DataFrame) -> DataFrame:
     return prompts.agg(
         F.count(F.lit(1)).alias("batches"),
