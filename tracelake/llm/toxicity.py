@@ -175,7 +175,7 @@ def train(texts: list[str], labels: list[int], steps: int = 170, batch: int = 25
         if turn < rounds // 2:
             chosen = np.stack([own[rng.integers(len(own))] for own in places])
         else:
-            gates = network.gates(network.vectors(everything)[0])
+            gates = network.gates(np.concatenate([network.vectors(everything[k : k + 5000])[0] for k in range(0, len(everything), 5000)] or [np.empty((0, EMBED), np.float32)]))
             scores = np.concatenate([network.score(gates, own)[0] for own in np.array_split(np.concatenate(places), bounds[-1] // 4096 + 1)])
             chosen = np.stack([own[np.argmax(scores[a:b])] for own, a, b in zip(places, bounds, bounds[1:])])
         order = rng.permutation(len(chosen))
