@@ -1,15 +1,15 @@
 """Prepare a corpus for training: quality rules, near duplicates, secrets, source mix, token ids.
 
-Each stage takes and returns the columns of `documents`; the last returns token ids. A
-stage's result is written as Parquet and read again as the input of the next, so a lost
-executor never costs more than one stage.
+Each stage takes and returns the columns of `documents`; the last returns token ids and
+each document's position in the mix. A stage's result is written as Parquet and read again
+as the input of the next, so a lost executor never costs more than one stage.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelake.llm import jaccard_join, piece_codec, quality_outliers, secret_ledger, source_mix
@@ -51,9 +51,18 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, in the order of the mix."""
+    """Token ids of every document and `position`, its place in the mix from 0 on; sorted by it.
+
+    The mix is the order of the rows in the Parquet files of `docs`. Spark reads files in an order
+    of its own, so places come from the files' names and row numbers.
+    """
     model = piece_codec.read_model(spark, f"file://{os.environ['TOKENIZER_DIR']}/{MODEL_FILE}")
-    encoded = docs.select("doc_id", "lang", "source", piece_codec.encode_column(F.coalesce("text", F.lit("")), model).alias("ids"))
+    rows = docs.select("doc_id", "lang", "source", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at"))
+    before = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
+    starts = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n")).select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    placed = rows.join(F.broadcast(starts), "file").withColumn("position", F.col("start") + F.col("at"))
+    placed = placed.repartitionByRange("position").sortWithinPartitions("position")
+    encoded = placed.select("position", "doc_id", "lang", "source", piece_codec.encode_column(F.coalesce("text", F.lit("")), model).alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
