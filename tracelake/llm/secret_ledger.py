@@ -31,12 +31,23 @@ class Rule(NamedTuple):
     least: int
 
 
+# A key in PEM form: all up to its END line or, if that is missing, the lines of base64 after the header. Lines may be
+# indented, quoted or joined by escaped line breaks. Possessive repeats keep long keys off the stack.
+_GAP = r"""(?:[\s"'>#*+,]|\\+[nrt])*+"""
+_PEM = "".join([
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----",
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----",
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+",
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/=]{{20,}}+)++",
+    rf"""(?:{_GAP}[A-Za-z0-9+/]++=*+(?=\s*+$|[ \t]*+[\r\n\\"']))?+)?+)""",  # a last line is shorter, but stands alone
+])
+
 # A pattern asks for its length itself where shorter matches can't hide a longer one: nearly every word has a match of [0-9a-f]+.
 RULES = [
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]{12,}", 0, 16),
     Rule("hex", 1, r"[0-9a-f]{32,}", 0, 32),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 27),
+    Rule("private_key", 2, _PEM, 0, 27),
     Rule("signed_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 30),
 ]
 LEDGER = "blob string, rules array<string>, found array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
