@@ -4,75 +4,92 @@ Pfair scheduling on a line of slots: a source with weight w owns the blocks
 0, 1, 2, ...; block j may not start before slot floor(j / w) and must be done by
 slot ceil((j + 1) / w). Filling each slot with the released block of the earliest
 deadline keeps every source less than one block away from its share of the slots
-so far. Weights are rounded to whole slots of a cycle, so the order of one cycle
-is worked out once and repeats; its size doesn't follow the corpus.
+so far. Weights are exact, however many sources there are. The order is worked out
+by a priority queue with an entry for each source, from the sources' sizes alone, and
+stored in parts of bounded size; a step takes a block, never a row.
 
 Rows of a source are dealt to its blocks in hash order, which also shuffles them.
 Their position comes from sums by hash range, never from one sort of a source.
 
 Defined results: every row appears exactly once. When a source has no blocks left,
-its slots stay empty and the others keep their ratios. Null and empty source names
+the others keep their ratios. Weights must be above 0. Null and empty source names
 are one source. A null or negative size counts as 0. An empty table gives an empty
 mix. Columns of the input named like an output column are replaced.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.session import materialize
+from tracelake.session import work_dir
 
 HASH_RANGES = 4096
+BROADCAST_BLOCKS = 500_000
 OUTPUT = ["mix_slot", "mix_start", "mix_block", "mix_release", "mix_deadline"]
 
 
-def _cycle(totals: DataFrame, weights: dict[str, float] | None, smoothing: float, slots: int) -> DataFrame:
-    """One cycle of the schedule: a row for each slot with its source, the block's number in the cycle and its window.
+def schedule(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """(source, block, slot, release, deadline) of every block, by slot; source k has `blocks[k]` blocks."""
+    exact = [Fraction(w) for w in weights]
+    scale = max((x.denominator for x in exact), default=1)  # a power of two, as floats have
+    shares = [int(x * scale) for x in exact]
+    total = sum(shares)
+    waiting = [(0, k, 0) for k, n in enumerate(blocks) if n > 0]
+    ready: list[tuple[int, int, int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, k, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // shares[k]), k, block, release))
+        deadline, k, block, release = heapq.heappop(ready)
+        yield k, block, slot, release, deadline
+        if block + 1 < blocks[k]:
+            heapq.heappush(waiting, ((block + 1) * total // shares[k], k, block + 1))
+        slot += 1
+
+
+def _stored_schedule(totals: DataFrame, weights: dict[str, float] | None, smoothing: float, block: int, slots: int) -> DataFrame:
+    """The schedule of all blocks, by source and `mix_block`. `totals` has one row per source.
 
-    `totals` has one row per source. Without weights a source weighs its size to the
-    power `smoothing`; a source that `weights` leaves out gets the least weight in it.
+    Without weights a source weighs its size to the power `smoothing`; a source that
+    `weights` leaves out gets the least weight in it.
     """
-    if weights:
-        given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-        weight = F.coalesce(given[F.col("source")], F.lit(min(weights.values()))).cast("double")
-    else:
-        weight = F.pow(F.greatest(F.col("size"), F.lit(1)).cast("double"), F.lit(float(smoothing)))
-    one = totals.select("source", weight.alias("weight")).groupBy().agg(F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("sources"))
-    one = one.where(F.size("sources") > 0).select(
-        "sources", F.greatest(F.lit(slots), 4 * F.size("sources")).alias("slots"), F.expr("aggregate(sources, 0D, (a, x) -> a + x.weight)").alias("all")
-    )
-    # One slot each, the rest in proportion; what rounding leaves goes to the largest remainders.
-    one = one.withColumn("exact", F.expr("transform(sources, x -> 1 + (slots - size(sources)) * x.weight / all)"))
-    one = one.withColumn("left", F.expr("slots - aggregate(exact, 0L, (a, x) -> a + cast(floor(x) as bigint))"))
-    one = one.withColumn("ranked", F.expr("sort_array(transform(exact, (x, i) -> struct(floor(x) - x as part, i as i)))"))
-    one = one.withColumn("extra", F.expr("transform(slice(ranked, 1, cast(left as int)), x -> x.i)"))
-    one = one.withColumn("share", F.expr("transform(exact, (x, i) -> cast(floor(x) + if(array_contains(extra, i), 1, 0) as bigint))"))
-    one = materialize(one.select("sources", "slots", "share"))  # one row; else each step below would work it out again
-    step = """aggregate(sequence(0, slots - 1),
-        struct(transform(share, x -> 0L) as done, cast(array() as array<struct<i:int,block:bigint>>) as filled),
-        (state, slot) -> transform(array(array_min(transform(state.done, (j, i) ->
-            if(j < share[i] and j * slots div share[i] <= slot, struct(-((-(j + 1) * slots) div share[i]) as deadline, i as i), null)))),
-          next -> struct(transform(state.done, (j, i) -> j + if(i = next.i, 1L, 0L)) as done,
-                         concat(state.filled, array(struct(next.i as i, state.done[next.i] as block))) as filled))[0],
-        state -> state.filled)"""
-    filled = one.withColumn("filled", F.expr(step)).select("sources", "share", "slots", F.posexplode("filled").alias("slot", "at"))
-    return materialize(filled.select(
-        F.expr("sources[at.i].source").alias("source"), F.expr("share[at.i]").alias("share"), F.col("slots").cast("bigint").alias("slots"),
-        F.col("slot").cast("bigint").alias("slot"), F.col("at.block").alias("block_in_cycle"),
-    ))
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be above 0")
+    spark = totals.sparkSession
+    sizes = {r["source"]: r["size"] for r in totals.orderBy("source").collect()}
+    own = [float(weights.get(s, min(weights.values())) if weights else max(n, 1) ** smoothing) for s, n in sizes.items()]
+    blocks = [n // block + 1 for n in sizes.values()]
+    names, steps, folder, parts = list(sizes), schedule(own, blocks), work_dir(spark, "mix"), []
+    while (part := list(islice(steps, slots))) or not parts:
+        columns = list(zip(*part)) or [()] * 5
+        table = {"source": pa.array([names[k] for k in columns[0]], pa.string())}
+        table |= {c: pa.array(x, pa.int64()) for c, x in zip(["mix_block", "mix_slot", "mix_release", "mix_deadline"], columns[1:])}
+        parts.append(f"{folder}/{len(parts)}")
+        spark.createDataFrame(pa.table(table)).coalesce(1).write.parquet(parts[-1])
+    stored = spark.read.parquet(*parts)
+    return F.broadcast(stored) if sum(blocks) <= BROADCAST_BLOCKS else stored
 
 
 def mix_sources(
     rows: DataFrame, source: str = "source", key: str = "doc_id", size: Column | None = None, weights: dict[str, float] | None = None,
-    smoothing: float = 0.5, block: int = 100_000, slots: int = 1000,
+    smoothing: float = 0.5, block: int = 100_000, slots: int = 500_000,
 ) -> DataFrame:
     """`rows` with their place in the mix; order by `mix_slot`, then `mix_start`.
 
     `size` measures a row (default: 1) and `block` is a block's size in that unit; a
     row belongs to the block in which it starts. `mix_start` is the row's start within
     its source, `mix_block` its block there, `mix_release` and `mix_deadline` the slots
-    between which that block may stand.
+    between which that block may stand. The schedule is stored `slots` blocks at a time.
     """
     measure = F.greatest(F.coalesce((F.lit(1) if size is None else size).cast("bigint"), F.lit(0)), F.lit(0))
     kept = [c for c in rows.columns if c not in OUTPUT]
@@ -84,14 +101,8 @@ def mix_sources(
     sums = own.groupBy("source", "part").agg(F.sum("size").alias("size"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select("source", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    cycle = _cycle(sums.groupBy("source").agg(F.sum("size").alias("size")), weights, smoothing, slots)
-    shares = F.broadcast(cycle.select("source", "share").distinct())  # a row for each source
+    order = _stored_schedule(sums.groupBy("source").agg(F.sum("size").alias("size")), weights, smoothing, int(block), slots)
     inside = Window.partitionBy("source", "part").orderBy("place", "key").rowsBetween(Window.unboundedPreceding, -1)
     placed = own.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(starts, ["source", "part"])
     placed = placed.withColumn("mix_start", F.col("offset") + F.col("within")).withColumn("mix_block", F.expr(f"mix_start div {int(block)}"))
-    placed = placed.join(shares, "source").withColumn("block_in_cycle", F.col("mix_block") % F.col("share"))
-    placed = placed.join(F.broadcast(cycle.drop("share")), ["source", "block_in_cycle"])  # a row for each slot of a cycle
-    return placed.select(
-        "row.*", (F.expr("mix_block div share") * F.col("slots") + F.col("slot")).alias("mix_slot"), "mix_start", "mix_block",
-        F.expr("mix_block * slots div share").alias("mix_release"), F.expr("-((-(mix_block + 1) * slots) div share)").alias("mix_deadline"),
-    )
+    return placed.join(order, ["source", "mix_block"]).select("row.*", "mix_slot", "mix_start", "mix_block", "mix_release", "mix_deadline")
