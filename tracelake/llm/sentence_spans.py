@@ -3,8 +3,13 @@
 Runs of consecutive sentences are hashed and joined over all texts. The first occurrence
 of a run (least id, then position) stays; the sentences that any later occurrence covers
 are removed. Each sentence begins one run and ends another: the shortest ones that hold
-`least` words, of `longest` sentences at most. They overlap, so a long repeated passage
-goes as a whole whatever stands around it, and chance repeats of short sentences stay.
+`least` words, however many sentences that takes. They overlap, so a long repeated passage
+goes as a whole whatever stands around it, and chance repeats of short sentences stay. A
+text with fewer words is one run, which only equal texts have.
+
+Only whole sentences go. Where sentences have 20 words at most, any 50 words in a row hold
+12 words of whole ones, so no repeat of that length stays whole. A repeat inside longer
+sentences stays, as do the parts of sentences at the ends of a repeated passage.
 
 Sentences end at `.`, `!` or `?` before white space and at line breaks. They compare by
 what stands between white space, in lower case.
@@ -37,7 +42,7 @@ def sentences(text: str) -> list[str]:
     return [part for a, b in zip([0, *ends], [*ends, len(text)]) if (part := text[a:b])]
 
 
-def runs(text: str, least: int, longest: int) -> list[tuple[int, int, int]]:
+def runs(text: str, least: int) -> list[tuple[int, int, int]]:
     """(hash, first sentence, number of sentences) of the shortest runs with `least` words that begin or end at a sentence."""
     split = [part.lower().split() for part in sentences(text)]
     prints = [xxhash.xxh3_64_digest(" ".join(words)) for words in split]
@@ -45,23 +50,25 @@ def runs(text: str, least: int, longest: int) -> list[tuple[int, int, int]]:
     for words in split:
         before.append(before[-1] + len(words))
     spans, end, start = set(), 0, 0
+    if 0 < before[-1] < least:
+        spans.add((0, len(split)))
     for k in range(len(split)):
         while end < len(split) and before[end] - before[k] < least:
             end += 1
-        if before[end] - before[k] >= least and end - k <= longest:
+        if before[end] - before[k] >= least:
             spans.add((k, end))
         while before[k + 1] - before[start + 1] >= least:
             start += 1
-        if before[k + 1] - before[start] >= least and k + 1 - start <= longest:
+        if before[k + 1] - before[start] >= least:
             spans.add((start, k + 1))
     return [(xxhash.xxh3_64_intdigest(b"".join(prints[a:b])), a, b - a) for a, b in spans]
 
 
-def _run_rows(least: int, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _run_rows(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
-                found = [runs(t or "", least, longest) for t in part.column(1).to_pylist()]
+                found = [runs(t or "", least) for t in part.column(1).to_pylist()]
                 rows = np.array([x for own in found for x in own], np.uint64).reshape(-1, 3).view(np.int64)
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(own) for own in found])))
                 yield pa.RecordBatch.from_arrays([ids, *(pa.array(rows[:, k]) for k in range(3))], names=["id", "hash", "start", "size"])
@@ -82,10 +89,10 @@ def _without(text: Column, covered: Column) -> Column:
     return F.arrow_udf(run, "string")(text, covered)
 
 
-def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 24, longest: int = 8) -> DataFrame:
+def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 12) -> DataFrame:
     """`docs` with the repeated sentences taken out of `text`, and `removed_sentences` and `removed_chars`."""
     named = docs.drop("removed_sentences", "removed_chars")
-    spans = named.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(_run_rows(least, longest), "id bigint, hash bigint, start bigint, size bigint")
+    spans = named.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(_run_rows(least), "id bigint, hash bigint, start bigint, size bigint")
     first = spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start")).alias("first")).where("n > 1").select("hash", "first")
     later = spans.join(first, "hash").where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
     covered = later.select("id", F.explode(F.sequence("start", F.expr("start + size - 1"))).alias("at")).groupBy("id").agg(F.collect_set("at").alias("_covered"))
