@@ -18,8 +18,9 @@ Counts and first occurrences are aggregated before any row moves, and only repea
 are joined back, so a passage that a third of all texts share stays spread over all tasks.
 
 Defined results: one row for each input row; null and empty texts have no sentences and
-stay as they are. Texts that are copies of an earlier one become empty. Repeated ids are
-one text to the rule "first occurrence" and keep rows of their own.
+stay as they are. Texts that are copies of an earlier one become empty. Texts without an
+id come after all others. Rows that share both id and text (or text alone, without an id)
+are one text to the rule "first occurrence" and keep rows of their own.
 """
 
 from __future__ import annotations
@@ -70,8 +71,9 @@ def _run_rows(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for part in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
                 found = [runs(t or "", least) for t in part.column(1).to_pylist()]
                 rows = np.array([x for own in found for x in own], np.uint64).reshape(-1, 3).view(np.int64)
-                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(own) for own in found])))
-                yield pa.RecordBatch.from_arrays([ids, *(pa.array(rows[:, k]) for k in range(3))], names=["id", "hash", "start", "size"])
+                owners = pa.array(np.repeat(np.arange(len(found)), [len(own) for own in found]))
+                keys = [part.column(k).take(owners) for k in (0, 2)]
+                yield pa.RecordBatch.from_arrays([*keys, *(pa.array(rows[:, k]) for k in range(3))], names=["id", "content", "hash", "start", "size"])
 
     return read
 
@@ -92,11 +94,15 @@ def _without(text: Column, covered: Column) -> Column:
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 12) -> DataFrame:
     """`docs` with the repeated sentences taken out of `text`, and `removed_sentences` and `removed_chars`."""
     named = docs.drop("removed_sentences", "removed_chars")
-    spans = named.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(_run_rows(least), "id bigint, hash bigint, start bigint, size bigint")
-    first = spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start")).alias("first")).where("n > 1").select("hash", "first")
-    later = spans.join(first, "hash").where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-    covered = later.select("id", F.explode(F.sequence("start", F.expr("start + size - 1"))).alias("at")).groupBy("id").agg(F.collect_set("at").alias("_covered"))
-    joined = named.join(covered.withColumnRenamed("id", "_id"), F.col(id) == F.col("_id"), "left").drop("_id")
+    content = F.xxhash64(F.col(text))  # tells apart texts whose id is null or repeated
+    texts = named.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"), content.alias("content"))
+    spans = texts.mapInArrow(_run_rows(least), "id bigint, content bigint, hash bigint, start bigint, size bigint")
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "content", "start")
+    first = spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1").select("hash", "first")
+    later = spans.join(first, "hash").where(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("content") == F.col("first.content")) & (F.col("start") == F.col("first.start"))))
+    covered = later.select("id", "content", F.explode(F.sequence("start", F.expr("start + size - 1"))).alias("at")).groupBy("id", "content").agg(F.collect_set("at").alias("_covered"))
+    covered = covered.withColumnsRenamed({"id": "_id", "content": "_content"})
+    joined = named.join(covered, F.col(id).cast("bigint").eqNullSafe(F.col("_id")) & (content == F.col("_content")), "left").drop("_id", "_content")
     out = joined.withColumn("_kept", _without(F.col(text), F.col("_covered")))
     removed = {"removed_sentences": F.coalesce(F.size("_covered"), F.lit(0)), "removed_chars": F.coalesce(F.length(text) - F.length("_kept"), F.lit(0))}
     out = out.withColumns({c: x.cast("bigint") for c, x in removed.items()}).withColumn(text, F.col("_kept"))
