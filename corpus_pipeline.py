@@ -31,10 +31,11 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    known = docs.withColumns({"row": _row_hash(docs), "id": F.coalesce("doc_id", _row_hash(docs))})
-    groups = jaccard_join.near_duplicates(known.select("id", "text"), id="id")
-    others = groups.where("id != component_id").select("id").distinct()
-    return known.join(others, "id", "left_anti").dropDuplicates(["id", "row"]).select(*docs.columns)
+    known = docs.withColumn("row", _row_hash(docs))  # ids may be missing or repeated
+    groups = jaccard_join.near_duplicates(known.select("row", "text"), id="row").select("row", "component_id").distinct()
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = groups.join(known.select("row", "doc_id").distinct(), "row").groupBy("component_id").agg(F.min(place).alias("first")).select("first.row")
+    return known.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

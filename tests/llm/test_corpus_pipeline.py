@@ -13,3 +13,11 @@ def test_token_ids_keep_the_order_of_the_mix(spark, tmp_path):
     encoded.write.parquet(f"{tmp_path}/ids")
     found = spark.read.parquet(f"{tmp_path}/ids").select("position", "doc_id").collect()
     assert sorted(map(tuple, found)) == [(n, n) for n in range(60)]
+
+
+def test_a_repeated_id_loses_only_the_copy(spark):
+    long, other = (" ".join(f"{c}{n}" for n in range(40)) for c in "ab")
+    rows = [(1, long), (2, long + " end"), (2, other), (3, other), (None, long), (None, "alone here"), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(n, t, "en", "web", 0) for n, t in rows], DOCS)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
+    assert set(map(tuple, left)) == {(1, long), (2, other), (None, "alone here"), (4, ""), (5, None)} and len(left) == 5
