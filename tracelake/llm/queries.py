@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import chat_format, hamming_search, jaccard_join, piece_codec, quality_outliers, secret_ledger, sentence_spans, source_mix, toxicity, url_rules
+from tracelake.llm import chat_format, hamming_search, hash_tree, jaccard_join, piece_codec, quality_outliers, secret_ledger, sentence_spans, source_mix, toxicity, url_rules
 from tracelake.session import work_dir
 from tracelake.sources.tables import read_table
 
@@ -95,3 +95,16 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     network = toxicity.train_on(labels, docs)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score_column(F.col("text"), network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign all documents with one hash, and check each against it after line breaks were lost in half of them."""
+    docs = read_table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, hash_tree.row_digest(*columns, F.replace("text", F.lit("\n"), F.lit(""))))
+    leaf = hash_tree.row_digest(*columns, "text")
+    proved = hash_tree.prove_rows(docs.select("doc_id", "source", leaf.alias("leaf"), F.coalesce(altered, leaf).alias("found")))
+    root = hash_tree.folded(F.col("found"), F.col("proof"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(hash_tree.siblings(F.col("proof")), 256).alias("proof_sha256"), root.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
