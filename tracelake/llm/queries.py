@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import chat_format, hamming_search, hash_tree, jaccard_join, piece_codec, quality_outliers, secret_ledger, sentence_spans, source_mix, toxicity, url_rules
+from tracelake.llm import chat_format, compressed_quality, hamming_search, hash_tree, jaccard_join, piece_codec, quality_outliers, secret_ledger, sentence_spans, source_mix, toxicity, url_rules
 from tracelake.session import work_dir
 from tracelake.sources.tables import read_table
 
@@ -108,3 +108,13 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proved.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(hash_tree.siblings(F.col("proof")), 256).alias("proof_sha256"), root.alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of good quality of every document; labels of a fifth of the documents are held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _texts(spark, folder)
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
+    judge = compressed_quality.train_on(labels, docs)
+    scored = docs.select("doc_id", held_out.alias("held_out"), compressed_quality.score_column(F.col("text"), judge).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
