@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import chat_format, compressed_quality, hamming_search, hash_tree, jaccard_join, piece_codec, quality_outliers, secret_ledger, sentence_spans, source_mix, toxicity, url_rules
+from tracelake.llm import chat_format, compressed_quality, hamming_search, hash_tree, jaccard_join, phrase_tries, piece_codec, quality_outliers, secret_ledger, sentence_spans, source_mix, toxicity, url_rules
 from tracelake.session import work_dir
 from tracelake.sources.tables import read_table
 
@@ -118,3 +118,8 @@ def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
     judge = compressed_quality.train_on(labels, docs)
     scored = docs.select("doc_id", held_out.alias("held_out"), compressed_quality.score_column(F.col("text"), judge).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most closely bound phrases of each language."""
+    return phrase_tries.fixed_phrases(read_table(spark, folder, "documents").select("lang", "text"))
