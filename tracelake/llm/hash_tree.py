@@ -29,6 +29,7 @@ from tracelake.session import materialize
 FAN = 3
 LEVELS = 5
 BLOCK = FAN**LEVELS
+STRETCH = 4096
 WIDTH = 64  # hexadecimal digits of a SHA-256 digest
 OUTPUT = ["subroot", "root", "proof"]
 
@@ -108,7 +109,10 @@ def _placed(rows: DataFrame) -> DataFrame:
     # Stored first, as sampling the order for ranges would hash all rows a second time.
     numbered = number_rows(materialize(rows), [F.col("tree"), F.col("order").asc_nulls_first(), F.col("node")], "number")
     trees = numbered.groupBy("tree").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("size"))
-    return numbered.join(trees, "tree").select("tree", "size", (F.col("number") - F.col("first")).alias("at"), "node", "row")
+    # Joined by stretches of rows, as a single tree may hold most of them.
+    stretches = F.explode(F.expr(f"sequence(first div {STRETCH}, (first + size - 1) div {STRETCH})"))
+    numbered = numbered.withColumn("stretch", F.expr(f"number div {STRETCH}"))
+    return numbered.join(trees.withColumn("stretch", stretches), ["tree", "stretch"]).select("tree", "size", (F.col("number") - F.col("first")).alias("at"), "node", "row")
 
 
 def prove_rows(rows: DataFrame, leaf: str = "leaf", tree: str = "source", order: str = "doc_id") -> DataFrame:
