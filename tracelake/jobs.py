@@ -18,9 +18,12 @@ from tracelake.operators.scan import SCAN_COLUMNS
 from tracelake.operators import scan as S
 from tracelake.operators import threads as T
 from tracelake.plans import approx as A
+from tracelake.plans import effort as E
+from tracelake.plans import event_store as ES
 from tracelake.plans import ingest as I
 from tracelake.plans import labelling as L
 from tracelake.plans import pipeline as P
+from tracelake.plans import publish as PUB
 from tracelake.plans import reports as R
 from tracelake.session import work_dir
 from tracelake.sources.tables import (
@@ -255,6 +258,30 @@ def session_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
     return R.session_tool_calls(_tool_fields(spark, folder, ["type", "session_id", "path", "ts"], "tool_name"))
 
 
+def tool_call_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return E.tool_call_outcomes(_tool_fields(spark, folder, ["type", "session_id", "ts"], "tool_name", "call_id", "answers_id", "is_error"))
+
+
+# --- effort -------------------------------------------------------------------
+
+def billable_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return E.billable_tokens(_fields(spark, folder, "type", "model", "message_id", "path", "line_no", "ts", "project", *TOKENS))
+
+
+def pull_request_effort(spark: SparkSession, folder: str) -> DataFrame:
+    return E.pull_request_effort(_fields(spark, folder, "type", "session_id", "ts", "output_tokens", "pr_repository", "pr_number"))
+
+
+def work_stretches(spark: SparkSession, folder: str, pause_seconds: int = E.DEFAULT_PAUSE_SECONDS) -> DataFrame:
+    return E.work_stretches(_fields(spark, folder, "type", "ts", "project", "session_id"), pause_seconds)
+
+
+def usage_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity per user and week, with each line under the metadata of the loader run that brought it."""
+    lines = [ES.with_loads(table, _runs(spark, folder)) for table in read_log_tables(spark, folder)]
+    return E.usage_by_user(ES.newest_records(ES.typed_lines(*lines)))
+
+
 # --- approximate reports -----------------------------------------------------
 
 def approx_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,6 +472,29 @@ def ingest_changed_files(spark: SparkSession, folder: str) -> DataFrame:
     return I.replay_rescans(session_lines, history_lines, _runs(spark, folder))
 
 
+def event_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Bring the lines of all loader runs into the event store, and describe its days."""
+    store = store or work_dir(spark, "events")
+    ES.catch_up(spark, store, *read_log_tables(spark, folder), _runs(spark, folder))
+    return ES.stored_days(spark, store)
+
+
+def _stored_logs(spark: SparkSession, folder: str, store: str | None) -> str:
+    store = store or work_dir(spark, "events")
+    ES.update_events(spark, store, ES.typed_lines(*[ES.without_loads(table) for table in read_log_tables(spark, folder)]))
+    return store
+
+
+def publish_reports(spark: SparkSession, folder: str, out: str | None = None, store: str | None = None) -> DataFrame:
+    """Load the folder's logs into the event store and write all reports on it as tables."""
+    return PUB.publish_reports(spark, _stored_logs(spark, folder, store), out or work_dir(spark, "reports"))
+
+
+def query_log_views(spark: SparkSession, folder: str, statement: str = PUB.ROWS_BY_TYPE, store: str | None = None) -> DataFrame:
+    """Load the folder's logs into the event store and run an SQL statement over the log views."""
+    return PUB.query_log_views(spark, _stored_logs(spark, folder, store), statement)
+
+
 def thread_depths(spark: SparkSession, folder: str) -> DataFrame:
     session_lines, _ = read_log_tables(spark, folder)
     return T.thread_depths(P.fields_from_lines(session_lines, None, ["session_id", "uuid", "parent_uuid"]))

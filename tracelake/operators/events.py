@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.jsontext import (
+    at,
     json_array,
     json_int,
     json_string,
     json_text_of_array,
     json_timestamp,
+    kind,
 )
 from tracelake.functions.paths import project_of
 
@@ -66,6 +68,9 @@ BLOCK_STRING_FIELDS = {
     "prompt": "$.input.prompt",
 }
 
+# What links a tool call with its result.
+BLOCK_LINK_FIELDS = {"call_id": "$.id", "answers_id": "$.tool_use_id"}
+
 BLOCK_COLUMNS = [
     "path", "line_no", "pos", "session_id", "ts", "project", "type", *BLOCK_STRING_FIELDS,
 ]
@@ -86,6 +91,7 @@ def event_fields() -> dict[str, Column]:
         **{name: json_int(doc, p) for name, p in INTEGER_FIELDS.items()},
         "content_text": json_text_of_array(doc, "$.message.content"),
         "tool_uses": tool_use_count(),
+        "message_id": json_string(doc, "$.message.id"),
         "written_at": F.col("written_at"),
     }
 
@@ -103,11 +109,18 @@ def public_events(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS)
 
 
+def _block_field(block: Column, name: str) -> Column:
+    """A named field of a content block; `is_error` is true only for a JSON true."""
+    if name == "is_error":
+        return F.coalesce((kind(at(block, "$.is_error")) == "BOOLEAN") & F.try_variant_get(block, "$.is_error", "boolean"), F.lit(False))
+    return json_string(block, (BLOCK_STRING_FIELDS | BLOCK_LINK_FIELDS)[name])
+
+
 def block_structs(names: list[str]) -> Column:
     """The elements of `doc`'s message.content as structs of the named fields; NULL when it is no array."""
     return F.transform(
         json_array(F.col("doc"), "$.message.content"),
-        lambda b: F.struct(*[json_string(b, BLOCK_STRING_FIELDS[name]).alias(name) for name in names]),
+        lambda b: F.struct(*[_block_field(b, name).alias(name) for name in names]),
     )
 
 

@@ -110,7 +110,7 @@ def read_run(spark: SparkSession, landing: str, run_id: int) -> DataFrame:
 
 # --- raw --------------------------------------------------------------------
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -129,7 +129,7 @@ def dedup_stored(rows: DataFrame, key: str = LOSSLESS) -> DataFrame:
     return best.select(*[col(f"_w.{c}").alias(c) if c not in KEY_TEXTS else col(c) for c in STORED_COLUMNS])
 
 
-def _days_filter(days: list) -> Column:
+def days_filter(days: list) -> Column:
     known = [d for d in days if d is not None]
     cond = col("day").isin(*known) if known else F.lit(False)
     if any(d is None for d in days):
@@ -147,8 +147,8 @@ def compact(spark: SparkSession, new_rows: DataFrame, raw: str, key: str = LOSSL
     if not days:
         return []
     merged = new_rows.select(*STORED_COLUMNS)
-    if _path_exists(spark, raw):
-        old = spark.read.schema(STORED_SCHEMA).parquet(raw).filter(_days_filter(days)).select(*STORED_COLUMNS)
+    if path_exists(spark, raw):
+        old = spark.read.schema(STORED_SCHEMA).parquet(raw).filter(days_filter(days)).select(*STORED_COLUMNS)
         merged = merged.unionByName(old)
     order = [col("day"), col("session_id"), col("ts_text"), col("uuid")]
     deduped = dedup_stored(merged, key)
@@ -164,7 +164,7 @@ def compact(spark: SparkSession, new_rows: DataFrame, raw: str, key: str = LOSSL
 
 
 def read_raw(spark: SparkSession, raw: str) -> DataFrame:
-    if not _path_exists(spark, raw):
+    if not path_exists(spark, raw):
         return empty_raw(spark)
     return spark.read.schema(STORED_SCHEMA).parquet(raw)
 

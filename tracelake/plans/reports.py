@@ -29,7 +29,7 @@ def _count_type(t: str) -> Column:
     return F.count_if(col("type") == t)
 
 
-def _sum(c: str | Column) -> Column:
+def total(c: str | Column) -> Column:
     """The sum, 0 without values and null when it doesn't fit a bigint; a corrupt count never fails a report."""
     return F.coalesce(F.sum((col(c) if isinstance(c, str) else c).cast("decimal(20,0)")), F.lit(0)).try_cast("bigint")
 
@@ -68,10 +68,10 @@ def _top(df: DataFrame, k: int, *order: Column) -> DataFrame:
 
 def _token_sums() -> list[Column]:
     return [
-        _sum("input_tokens").alias("input_tokens"),
-        _sum("output_tokens").alias("output_tokens"),
-        _sum("cache_read").alias("cache_read"),
-        _sum("cache_creation").alias("cache_creation"),
+        total("input_tokens").alias("input_tokens"),
+        total("output_tokens").alias("output_tokens"),
+        total("cache_read").alias("cache_read"),
+        total("cache_creation").alias("cache_creation"),
     ]
 
 
@@ -93,7 +93,7 @@ def _activity_measures() -> list[Column]:
         _count_type("user").alias("user_msgs"),
         _count_type("assistant").alias("assistant_msgs"),
         _distinct("session_id").alias("sessions"),
-        _sum("output_tokens").alias("output_tokens"),
+        total("output_tokens").alias("output_tokens"),
     ]
 
 
@@ -127,7 +127,7 @@ def weekly_active_projects(events: DataFrame) -> DataFrame:
             _distinct("session_id").alias("sessions"),
             _count_type("user").alias("user_msgs"),
             _count_type("assistant").alias("assistant_msgs"),
-            _sum("output_tokens").alias("output_tokens"),
+            total("output_tokens").alias("output_tokens"),
         )
         .orderBy(col("week").asc_nulls_last())
     )
@@ -156,8 +156,8 @@ def project_model_usage(events: DataFrame) -> DataFrame:
         named_models(events).groupBy("project", "model")
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            _sum("output_tokens").alias("output_tokens"),
-            _sum("input_tokens").alias("input_tokens"),
+            total("output_tokens").alias("output_tokens"),
+            total("input_tokens").alias("input_tokens"),
             _distinct("session_id").alias("sessions"),
         )
         .orderBy(col("messages").desc(), col("project"), col("model"))
@@ -183,7 +183,7 @@ def weekly_tokens(events: DataFrame) -> DataFrame:
 
 def _cache_columns(grouped) -> DataFrame:
     return grouped.agg(
-        _sum("cache_read").alias("cache_read"), _sum("cache_creation").alias("cache_created")
+        total("cache_read").alias("cache_read"), total("cache_creation").alias("cache_created")
     ).withColumn("cache_hit_pct", percent_half_even(col("cache_read"), col("cache_created")))
 
 
@@ -197,9 +197,9 @@ def cache_hit_by_model(events: DataFrame) -> DataFrame:
     per_model = (
         assistant(events).filter(col("model") != "").groupBy("model")
         .agg(
-            _sum("cache_read").alias("cache_read"),
-            _sum("cache_creation").alias("cache_created"),
-            _sum("input_tokens").alias("input_tokens"),
+            total("cache_read").alias("cache_read"),
+            total("cache_creation").alias("cache_created"),
+            total("input_tokens").alias("input_tokens"),
         )
     )
     return per_model.withColumn(
@@ -215,7 +215,7 @@ def _session_chat_groups(events: DataFrame) -> DataFrame:
         F.max("ts").alias("ended"),
         _count_type("user").alias("user_msgs"),
         _count_type("assistant").alias("assistant_msgs"),
-        _sum("output_tokens").alias("output_tokens"),
+        total("output_tokens").alias("output_tokens"),
     )
 
 
@@ -242,19 +242,19 @@ def session_stats(events: DataFrame) -> DataFrame:
     rows = events.filter(col("session_id") != "")
     is_asst = col("type") == "assistant"
 
-    def asst_sum(c: str) -> Column:
-        return _sum_expr(F.when(is_asst, col(c)))
+    def assistant_total(c: str) -> Column:
+        return total(F.when(is_asst, col(c)))
 
     stats = rows.groupBy("session_id", "project").agg(
         F.min("ts").alias("started"),
         F.max("ts").alias("ended"),
         _count_type("user").alias("user_msgs"),
         _count_type("assistant").alias("assistant_msgs"),
-        asst_sum("output_tokens").alias("output_tokens"),
-        asst_sum("input_tokens").alias("input_tokens"),
-        asst_sum("cache_read").alias("cache_read"),
-        asst_sum("cache_creation").alias("cache_creation"),
-        _sum_expr(F.when(is_asst, col("tool_uses"))).alias("tool_calls"),
+        assistant_total("output_tokens").alias("output_tokens"),
+        assistant_total("input_tokens").alias("input_tokens"),
+        assistant_total("cache_read").alias("cache_read"),
+        assistant_total("cache_creation").alias("cache_creation"),
+        total(F.when(is_asst, col("tool_uses"))).alias("tool_calls"),
         F.count_if((col("type") == "system") & (col("subtype") == "turn_duration")).alias("turns"),
         F.count_distinct(F.when(in_subagents(col("path")), col("path"))).alias("subagent_files"),
     )
@@ -266,11 +266,6 @@ def session_stats(events: DataFrame) -> DataFrame:
     )
 
 
-def _sum_expr(c: Column) -> Column:
-    """The sum, 0 without values and null when it doesn't fit a bigint; a corrupt count never fails a report."""
-    return F.coalesce(F.sum((col(c) if isinstance(c, str) else c).cast("decimal(20,0)")), F.lit(0)).try_cast("bigint")
-
-
 def subagent_activity(events: DataFrame) -> DataFrame:
     return (
         events.filter(in_subagents(col("path"))).groupBy("project", "session_id")
@@ -278,7 +273,7 @@ def subagent_activity(events: DataFrame) -> DataFrame:
             F.count_distinct("path").alias("files"),
             F.count(F.lit(1)).alias("records"),
             _count_type("assistant").alias("assistant_msgs"),
-            _sum("output_tokens").alias("output_tokens"),
+            total("output_tokens").alias("output_tokens"),
             F.min("ts").alias("started"),
             F.max("ts").alias("ended"),
         )
@@ -393,7 +388,7 @@ def history_by_project(events: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("entries"),
             F.count_if(strip_leading_space(col("display")).startswith("/")).alias("commands"),
-            _sum_expr(F.length("display")).alias("chars"),
+            total(F.length("display")).alias("chars"),
         )
         .orderBy(col("project"), col("day").asc_nulls_last())
     )
