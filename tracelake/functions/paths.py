@@ -40,6 +40,15 @@ def is_history_file(path: Column) -> Column:
     return path.rlike(HISTORY_FILE)
 
 
+def source_of(path: Column) -> Column:
+    """The layout a log path belongs to; NULL for other paths."""
+    return (
+        F.when(is_subagent_file(path), F.lit("subagent"))
+        .when(is_session_file(path), F.lit("session"))
+        .when(is_history_file(path), F.lit("history"))
+    )
+
+
 def in_subagents(path: Column) -> Column:
     return path.contains("/subagents/")
 
