@@ -25,6 +25,8 @@ from tracelake.plans import labelling as L
 from tracelake.plans import pipeline as P
 from tracelake.plans import publish as PUB
 from tracelake.plans import reports as R
+from tracelake.plans import search as SE
+from tracelake.plans import sharing as SH
 from tracelake.session import work_dir
 from tracelake.sources.tables import (
     INGEST_RUNS,
@@ -425,6 +427,19 @@ def session_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     return L.session_transcripts(P.events_from_lines(session_lines, None))
 
 
+def search_sessions(spark: SparkSession, folder: str, query: str = "flaky timeout", index: str | None = None) -> DataFrame:
+    """Index the words of all sessions, then find those with every word of `query`."""
+    index = index or work_dir(spark, "words")
+    SE.write_word_index(session_transcripts(spark, folder), index)
+    return SE.search_sessions(spark, index, query)
+
+
+def shareable_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Export the records of all sessions that are cleared by their newest label."""
+    session_lines, _ = read_log_tables(spark, folder)
+    return SH.export_shareable(session_lines, _labels(spark, folder), out or work_dir(spark, "shareable"))
+
+
 # --- loads ----------------------------------------------------------------------
 
 def _runs(spark: SparkSession, folder: str) -> DataFrame:
