@@ -53,7 +53,7 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten nearest vectors, by sign code, of every vector whose id is divisible by 100."""
+    """The ten most similar vectors of every vector whose id is divisible by 100."""
     return hamming_search.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
 
 

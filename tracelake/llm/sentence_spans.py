@@ -9,18 +9,21 @@ text with fewer words is one run, which only equal texts have.
 
 Only whole sentences go. Where sentences have 20 words at most, any 50 words in a row hold
 12 words of whole ones, so no repeat of that length stays whole. A repeat inside longer
-sentences stays, as do the parts of sentences at the ends of a repeated passage.
+sentences stays, as do the parts of sentences at the ends of a repeated passage. Covered
+sentences that can't belong to a repeat of `passage` words stay too, such as a licence line or
+a common phrase between short sentences of a text's own (see `long_enough`).
 
 Sentences end at `.`, `!` or `?` before white space and at line breaks. They compare by
 what stands between white space, in lower case.
 
 Counts and first occurrences are aggregated before any row moves, and only repeated runs
-are joined back, so a passage that a third of all texts share stays spread over all tasks.
+are joined back. Adaptive execution splits the join where many texts share a passage.
 
 Defined results: one row for each input row; null and empty texts have no sentences and
 stay as they are. Texts that are copies of an earlier one become empty. Texts without an
 id come after all others. Rows that share both id and text (or text alone, without an id)
-are one text to the rule "first occurrence" and keep rows of their own.
+are one text to the rule "first occurrence" and keep rows of their own. All other columns come
+back as they are, except for input columns named like the two that are added.
 """
 
 from __future__ import annotations
@@ -78,32 +81,54 @@ def _run_rows(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return read
 
 
-def _without(text: Column, covered: Column) -> Column:
-    """The text without the sentences at the positions in `covered`."""
+def long_enough(split: list[str], covered: set[int], passage: int) -> set[int]:
+    """The covered sentences that can belong to a repeated passage of `passage` words.
+
+    Such a passage may begin and end within the sentences around a covered stretch, so all
+    their words but one count as well. A text that is covered as a whole is a copy.
+    """
+    if len(covered) == len(split):
+        return covered
+    words, kept, at = [len(part.split()) for part in split], set(), 0
+    while at < len(split):
+        end = at
+        while end in covered:
+            end += 1
+        around = (max(words[at - 1] - 1, 0) if at else 0) + (max(words[end] - 1, 0) if end < len(split) else 0)
+        if end > at and sum(words[at:end]) + around >= passage:
+            kept.update(range(at, end))
+        at = end + 1
+    return kept
+
+
+def _without(text: Column, covered: Column, passage: int) -> Column:
+    """The text without its repeated passages, given the positions of covered sentences, and how many sentences went."""
 
     def run(texts: pa.Array, lists: pa.Array) -> pa.Array:
         out = []
-        for t, gone in zip(texts.to_pylist(), lists.to_pylist()):
-            places = set(gone or ())
-            out.append("".join(part for k, part in enumerate(sentences(t)) if k not in places) if t and places else t)
-        return pa.array(out, pa.string())
+        for t, places in zip(texts.to_pylist(), lists.to_pylist()):
+            split = sentences(t) if t and places else []
+            gone = long_enough(split, set(places or ()), passage) if split else set()
+            out.append({"text": "".join(part for k, part in enumerate(split) if k not in gone) if gone else t, "gone": len(gone)})
+        return pa.array(out, pa.struct([("text", pa.string()), ("gone", pa.int64())]))
 
-    return F.arrow_udf(run, "string")(text, covered)
+    return F.arrow_udf(run, "text string, gone bigint")(text, covered)
 
 
-def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 12) -> DataFrame:
-    """`docs` with the repeated sentences taken out of `text`, and `removed_sentences` and `removed_chars`."""
-    named = docs.drop("removed_sentences", "removed_chars")
+def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 12, passage: int = 50) -> DataFrame:
+    """`docs` with repeated passages taken out of `text`, and `removed_sentences` and `removed_chars`."""
+    kept = [c for c in docs.columns if c not in ("removed_sentences", "removed_chars")]
     content = F.xxhash64(F.col(text))  # tells apart texts whose id is null or repeated
-    texts = named.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"), content.alias("content"))
-    spans = texts.mapInArrow(_run_rows(least), "id bigint, content bigint, hash bigint, start bigint, size bigint")
+    # The row travels in one column, so that its names can't clash with those used here.
+    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"), content.alias("content"))
+    spans = named.select("id", "text", "content").mapInArrow(_run_rows(least), "id bigint, content bigint, hash bigint, start bigint, size bigint")
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "content", "start")
     first = spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1").select("hash", "first")
     later = spans.join(first, "hash").where(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("content") == F.col("first.content")) & (F.col("start") == F.col("first.start"))))
-    covered = later.select("id", "content", F.explode(F.sequence("start", F.expr("start + size - 1"))).alias("at")).groupBy("id", "content").agg(F.collect_set("at").alias("_covered"))
-    covered = covered.withColumnsRenamed({"id": "_id", "content": "_content"})
-    joined = named.join(covered, F.col(id).cast("bigint").eqNullSafe(F.col("_id")) & (content == F.col("_content")), "left").drop("_id", "_content")
-    out = joined.withColumn("_kept", _without(F.col(text), F.col("_covered")))
-    removed = {"removed_sentences": F.coalesce(F.size("_covered"), F.lit(0)), "removed_chars": F.coalesce(F.length(text) - F.length("_kept"), F.lit(0))}
-    out = out.withColumns({c: x.cast("bigint") for c, x in removed.items()}).withColumn(text, F.col("_kept"))
-    return out.select(*named.columns, "removed_sentences", "removed_chars")
+    covered = later.select("id", "content", F.explode(F.sequence("start", F.expr("start + size - 1"))).alias("at")).groupBy("id", "content").agg(F.collect_set("at").alias("covered"))
+    covered = covered.withColumnsRenamed({"id": "other_id", "content": "other_content"})
+    joined = named.join(covered, F.col("id").eqNullSafe(F.col("other_id")) & (F.col("content") == F.col("other_content")), "left")
+    out = joined.select("row", "text", _without(F.col("text"), F.col("covered"), passage).alias("new"))
+    columns = [(F.col("new.text") if c == text else F.col(f"row.`{c}`")).alias(c) for c in kept]
+    removed = F.coalesce(F.length("text") - F.length("new.text"), F.lit(0)).cast("bigint")
+    return out.select(*columns, F.col("new.gone").alias("removed_sentences"), removed.alias("removed_chars"))
