@@ -35,9 +35,12 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return source_mix.mix_sources(docs, size=F.col("chars"))
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts and a digest of the three basic kinds, and all spans."""
-    found = secret_ledger.find_secrets(_texts(spark, folder), work_dir(spark, "secret-ledger")).drop("text")
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts and a digest of the three basic kinds, and all spans.
+
+    With the ledger of an earlier run, only texts that it has not seen are scanned.
+    """
+    found = secret_ledger.find_secrets(_texts(spark, folder), ledger or work_dir(spark, "secret-ledger")).drop("text")
     basic = ["assign", "access", "hex"]
     kinds = F.transform("secrets", lambda x: x["kind"])
     counts = [(F.size("secrets") - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in basic]

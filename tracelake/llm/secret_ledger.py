@@ -113,10 +113,11 @@ def find_secrets(versions: DataFrame, ledger: str, text: str = "text", rules: li
     hit = ledger_rows.where(F.size("found") > 0).select("blob", "rules", F.explode("found").alias("x")).select("blob", "rules", "x.*")
     # Findings of a rule version that is no longer current don't count.
     valid = F.exists(F.array_intersect("rules", live), lambda x: F.substring_index(x, "@", 1) == F.col("kind"))
-    spans = hit.where(valid).groupBy(F.col("blob").alias("_blob")).agg(F.sort_array(F.collect_set(F.struct("start", ranks[F.col("kind")].alias("rank"), "kind", "end"))).alias("secrets"))
+    spans = hit.where(valid).groupBy("blob").agg(F.sort_array(F.collect_set(F.struct("start", ranks[F.col("kind")].alias("rank"), "kind", "end"))).alias("secrets"))
     nothing = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint>>")
-    joined = versions.drop("secrets").withColumn("_blob", blob).join(spans, "_blob", "left")
-    return joined.withColumn("secrets", F.coalesce("secrets", nothing)).drop("_blob")
+    kept = F.struct(*[F.col(f"`{c}`") for c in versions.columns if c != "secrets"])
+    joined = versions.select(kept.alias("version"), blob.alias("blob")).join(spans, "blob", "left")
+    return joined.select("version.*", F.coalesce("secrets", nothing).alias("secrets"))
 
 
 def span_text(spans: Column) -> Column:

@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_RULES = 10_000
+OUTPUT = ["host", "path", "pattern", "verdict"]
 
 
 class UrlRule(NamedTuple):
@@ -49,10 +49,12 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _rule_table(spark: SparkSession, rules: list[UrlRule]) -> DataFrame:
+def _rule_table(spark: SparkSession, rules: list[UrlRule] | DataFrame) -> DataFrame:
     """pattern, action, the regular expression over host and path, and the tokens a fitting URL must have."""
-    listed = F.array(*[F.struct(F.lit(r.pattern).alias("pattern"), F.lit(r.action).alias("action")) for r in rules])
-    table = spark.range(1).select(F.inline(listed))
+    table = rules
+    if isinstance(rules, list):
+        listed = F.array(*[F.struct(F.lit(r.pattern).alias("pattern"), F.lit(r.action).alias("action")) for r in rules])
+        table = spark.range(1).select(F.inline(listed))
     literal = F.regexp_replace("pattern", r"([.+?^$(){}|\[\]\\])", r"\\$1")
     # The text before `*` and the pattern's end can continue in the URL, so a token there isn't whole.
     whole = F.regexp_extract_all(F.lower("pattern"), F.lit(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])(?!$)"), F.lit(0))
@@ -62,11 +64,15 @@ def _rule_table(spark: SparkSession, rules: list[UrlRule]) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, url: str = "url", rules: list[UrlRule] = SITE_RULES + JUNK_RULES, default: str = "allow") -> DataFrame:
-    """`pages` with host, path, pattern (of the deciding rule, else null) and verdict; input columns of these names are replaced."""
+def judge_urls(pages: DataFrame, url: str = "url", rules: list[UrlRule] | DataFrame = SITE_RULES + JUNK_RULES, default: str = "allow") -> DataFrame:
+    """`pages` with host, path, pattern (of the deciding rule, else null) and verdict; input columns of these names are replaced.
+
+    Long lists of rules belong in a table with `pattern` and `action`; short ones can be written here.
+    """
     spark = pages.sparkSession
-    bounded = F.broadcast if len(rules) <= BROADCAST_RULES else lambda df: df
-    split = pages.drop("host", "path", "pattern", "verdict").withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
+    bounded = F.broadcast if isinstance(rules, list) else lambda df: df
+    kept = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in OUTPUT])
+    split = pages.select(kept.alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     places = split.select("host", "path").where("host != ''").distinct()
     own = F.array_distinct(F.concat(F.split(F.lower(F.concat("host", "path")), "[^a-z0-9]+"), F.array(F.lit(""))))
     tokens = places.select("host", "path", F.explode(own).alias("token"))
@@ -81,4 +87,4 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: list[UrlRule] = SITE_R
     order = F.struct(F.col("pattern").contains("*"), -F.length("pattern"), F.col("pattern"))
     judged = fits.groupBy("host", "path").agg(F.min_by(F.struct("pattern", "action"), order).alias("rule"))
     joined = split.join(judged, ["host", "path"], "left")
-    return joined.select(*split.columns, F.col("rule.pattern").alias("pattern"), F.coalesce("rule.action", F.lit(default)).alias("verdict"))
+    return joined.select("page.*", "host", "path", F.col("rule.pattern").alias("pattern"), F.coalesce("rule.action", F.lit(default)).alias("verdict"))
