@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelake.llm import jaccard_join, piece_codec, quality_outliers, secret_ledger, source_mix
@@ -17,38 +17,43 @@ from tracelake.llm.queries import MODEL_FILE
 from tracelake.session import work_dir
 
 
-def _row_hash(docs: DataFrame):
-    """Tells rows apart by all that they hold, so rows without an id can be joined as well."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Each document as one column `doc`, with `row`, a hash that tells it apart by all that it holds; so rows without an id can be joined as well."""
+    return docs.select(F.struct(*_columns(docs)).alias("doc"), F.xxhash64(*_columns(docs)).alias("row"))
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = quality_outliers.judge_quality(docs.select(_row_hash(docs).alias("row"), "text", "lang", "source"))
+    known = _packed(docs)
+    judged = quality_outliers.judge_quality(known.select("row", "doc.text", "doc.lang", "doc.source"))
     rejected = judged.where(~F.col("kept")).select("row").distinct()
-    return docs.withColumn("row", _row_hash(docs)).join(rejected, "row", "left_anti").select(*docs.columns)
+    return known.join(rejected, "row", "left_anti").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    known = docs.withColumn("row", _row_hash(docs))  # ids may be missing or repeated
-    groups = jaccard_join.near_duplicates(known.select("row", "text"), id="row").select("row", "component_id").distinct()
+    known = _packed(docs)  # ids may be missing or repeated
+    groups = jaccard_join.near_duplicates(known.select("row", "doc.text"), id="row").select("row", "component_id").distinct()
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    first = groups.join(known.select("row", "doc_id").distinct(), "row").groupBy("component_id").agg(F.min(place).alias("first")).select("first.row")
-    return known.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
+    first = groups.join(known.select("row", "doc.doc_id").distinct(), "row").groupBy("component_id").agg(F.min(place).alias("first")).select("first.row")
+    return known.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every secret replaced by a mark."""
     found = secret_ledger.find_secrets(docs, work_dir(spark, "secret-ledger"))
     clean = secret_ledger.redact(F.col("text"), F.col("secrets"))
-    return found.withColumn("text", clean).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return found.withColumn("text", clean).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*_columns(docs))
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in the order in which training should read them."""
     mixed = source_mix.mix_sources(docs, size=F.length("text").cast("bigint"))
-    return mixed.repartitionByRange("mix_slot", "mix_start").sortWithinPartitions("mix_slot", "mix_start").select(*docs.columns)
+    return mixed.repartitionByRange("mix_slot", "mix_start").sortWithinPartitions("mix_slot", "mix_start").select(*_columns(docs))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
