@@ -35,12 +35,12 @@ def test_typed_reads(spark):
         '{"n":1.0,"t":"1704671998900","c":[{"type":"text","text":"hé"},{"b":1,"a":[2]}]}',
         '{"n":-3,"t":1704671998900,"c":"plain"}',
     ]
-    df = spark.createDataFrame([(d,) for d in docs], "j string").select(F.parse_json("j").alias("d"))
+    df = spark.createDataFrame([(d,) for d in docs], "j string").select(F.parse_json("j").alias("d"), "j")
     rows = df.select(
         json_string(F.col("d"), "$.s").alias("s"),
         json_int(F.col("d"), "$.n").alias("n"),
         json_timestamp(F.col("d"), "$.t").alias("t"),
-        json_key_text(F.col("d"), "$.k").alias("k"),
+        json_key_text(F.col("d"), "k", F.col("j")).alias("k"),
         json_text_of_array(F.col("d"), "$.c").alias("c"),
     ).collect()
     assert [r.s for r in rows] == ["x", "", "", "", ""]
@@ -54,6 +54,18 @@ def test_typed_reads(spark):
     assert rows[4].c == "plain" and rows[0].c == ""
 
 
+def test_number_keys_keep_their_text(spark):
+    cases = {
+        '{"k":12.50}': "12.50", '{"k":12.5}': "12.5", '{"k" : 1e3 }': "1e3", '{"k":-0}': "-0", '{"k":7}': "7", '{"k":123456789012345678901234567890}': "123456789012345678901234567890",
+        # The same name in texts, in nested objects before and after, and as the value of another field.
+        r'{"a":"\"k\":1.10 \\","b":{"k":2.20,"c":[{"k":3.30}]},"k":4.40,"d":[[{"k":5.50}]],"e":"k"}': "4.40",
+        '{"b":{"k":2.20},"a{":"}","k":null}': "", '{"b":"k","k":"6.60"}': "6.60",
+    }
+    long = '{"a":"' + r"\n" * 50_000 + '","k":1.50}'
+    df = spark.createDataFrame([(c,) for c in [*cases, long]], "j string")
+    assert [r[0] for r in df.select(json_key_text(F.parse_json("j"), "k", F.col("j"))).collect()] == [*cases.values(), "1.50"]
+
+
 @pytest.mark.parametrize("path,project", [
     ("/r/projects/alpha/s.jsonl", "alpha"),
     ("/r/projects/alpha/s/subagents/a.jsonl", "alpha"),

@@ -91,14 +91,29 @@ def json_int(doc: Column, path: str) -> Column:
     )
 
 
-def json_key_text(doc: Column, path: str) -> Column:
-    """Key text of a field: a string as written, a number as its JSON text, else ''."""
-    value = at(doc, path)
+def number_as_written(text: Column, name: str) -> Column:
+    """The text of the number in the top-level field `name` of a JSON object; parsing would turn 12.50 into 12.5.
+
+    First everything goes that could look like the field: escapes, then all strings but the
+    field's name, then nested objects and arrays from the inside out.
+    """
+    bare = F.regexp_replace(F.regexp_replace(text, r"(?s)\\.", ""), rf'("{name}"\s*:)|"[^"]*"', "$1")
+    inside = F.substring(bare, F.lit(2), F.length(bare) - 2)
+    depth = F.sequence(F.lit(0), F.regexp_count(inside, F.lit(r"[\[{]")))
+    flat = F.aggregate(depth, inside, lambda left, _: F.regexp_replace(left, r"[\[{][^\[\]{}]*[\]}]", ""))
+    return F.regexp_extract(flat, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+
+
+def json_key_text(doc: Column, name: str, text: Column) -> Column:
+    """Key text of the top-level field `name` of `doc`, parsed from `text`: a string as it is, a number as written, else ''."""
+    value = at(doc, f"$.{name}")
     k = kind(value)
-    is_number = k.isin(*INTEGER_KINDS, "FLOAT", "DOUBLE") | k.startswith("DECIMAL")
+    whole = F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(value, "$", "bigint"))
+    is_other_number = k.isin(*INTEGER_KINDS, "FLOAT", "DOUBLE") | k.startswith("DECIMAL")
     return (
         F.when(k == "STRING", F.try_variant_get(value, "$", "string"))
-        .when(is_number, F.to_json(value))
+        .when(whole != 0, whole.cast("string"))
+        .when(is_other_number, F.coalesce(F.nullif(number_as_written(text, name), F.lit("")), F.to_json(value)))
         .otherwise(F.lit(""))
     )
 

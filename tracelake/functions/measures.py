@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def zero_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0).cast("bigint"))
-
-
 def epoch_seconds_floor(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000))
 
@@ -19,11 +15,6 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
     return (epoch_seconds_floor(end) - epoch_seconds_floor(start)).cast("bigint")
 
 
-def seconds_truncated(micros: Column) -> Column:
-    """Whole seconds of a microsecond difference, truncated toward zero."""
-    return (micros / F.lit(1_000_000)).cast("bigint")
-
-
 def week_start(ts: Column) -> Column:
     """The Monday on or before the UTC date of `ts`."""
     return F.trunc(F.to_date(ts), "week")

@@ -27,7 +27,7 @@ from tracelake.plans import publish as PUB
 from tracelake.plans import reports as R
 from tracelake.plans import search as SE
 from tracelake.plans import sharing as SH
-from tracelake.session import work_dir
+from tracelake.session import materialize, work_dir
 from tracelake.sources.tables import (
     INGEST_RUNS,
     LABEL_LINES,
@@ -45,14 +45,14 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return P.events_from_folder(spark, folder)
 
 
-def _fields(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    """Typed events with the named fields only; a report shuffles no more than it reads."""
-    return P.fields_from_lines(*read_log_tables(spark, folder), list(fields))
+def _fields(spark: SparkSession, folder: str, *fields: str, cut: dict[str, int] | None = None) -> DataFrame:
+    """Typed events with the named fields only, texts cut as in `cut`; a report shuffles no more than it reads."""
+    return P.fields_from_lines(*read_log_tables(spark, folder), list(fields), cut=cut)
 
 
-def _tool_fields(spark: SparkSession, folder: str, fields: list[str], *block_fields: str) -> DataFrame:
+def _tool_fields(spark: SparkSession, folder: str, fields: list[str], *block_fields: str, cut: dict[str, int] | None = None) -> DataFrame:
     """Content blocks with the named fields of their record and of themselves, and their block_type."""
-    return P.fields_from_lines(*read_log_tables(spark, folder), fields, ["block_type", *block_fields])
+    return P.fields_from_lines(*read_log_tables(spark, folder), fields, ["block_type", *block_fields], cut=cut)
 
 
 # --- scans, validity, keys ---------------------------------------------------
@@ -155,7 +155,7 @@ def top_sessions_by_tokens(spark: SparkSession, folder: str, k: int = 20) -> Dat
 
 
 def first_questions(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
-    return R.first_questions(_fields(spark, folder, "type", "parent_uuid", "session_id", "project", "ts", "content_text"), k)
+    return R.first_questions(_fields(spark, folder, "type", "parent_uuid", "session_id", "project", "ts", "content_text", cut={"content_text": 150}), k)
 
 
 def slowest_turns(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -191,7 +191,7 @@ def cache_hit_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_entries(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return R.history_entries(_fields(spark, folder, "path", "ts", "history_project", "display"), k)
+    return R.history_entries(_fields(spark, folder, "path", "ts", "history_project", "display", cut={"display": 200}), k)
 
 
 def session_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +249,7 @@ def grep_patterns(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
 
 
 def subagent_usage(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
-    return R.subagent_usage(_tool_fields(spark, folder, ["type"], "tool_name", "subagent_type", "prompt"), k)
+    return R.subagent_usage(_tool_fields(spark, folder, ["type"], "tool_name", "subagent_type", "prompt", cut={"prompt": 100}), k)
 
 
 def project_tool_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,12 +419,13 @@ def label_reply_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_digests(spark: SparkSession, folder: str) -> DataFrame:
     session_lines, _ = read_log_tables(spark, folder)
-    return L.session_digests(P.events_from_lines(session_lines, None))
+    # Read three times, so it is stored once instead of being typed and deduplicated each time.
+    return L.session_digests(materialize(P.fields_from_lines(session_lines, None, [*L.MESSAGE_FIELDS, "project", "summary"])))
 
 
 def session_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     session_lines, _ = read_log_tables(spark, folder)
-    return L.session_transcripts(P.events_from_lines(session_lines, None))
+    return L.session_transcripts(P.fields_from_lines(session_lines, None, L.MESSAGE_FIELDS))
 
 
 def search_sessions(spark: SparkSession, folder: str, query: str = "flaky timeout", index: str | None = None) -> DataFrame:

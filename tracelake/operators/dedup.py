@@ -1,6 +1,6 @@
 """Record keys and keyed deduplication: the newest copy of each record wins.
 
-Deduplication is a grouped `max_by`, not a window. The hash aggregate keeps one
+Deduplication is a grouped `max_by`, not a window. Its partial aggregate keeps one
 candidate per key in every map task before the shuffle, so a key that holds a
 large share of all rows (records without key fields) is combined map-side
 instead of being sorted in one task.
@@ -26,9 +26,9 @@ def with_key_texts(valid: DataFrame) -> DataFrame:
     doc = F.col("doc")
     return valid.select(
         "*",
-        json_key_text(doc, "$.sessionId").alias("session_id"),
-        json_key_text(doc, "$.timestamp").alias("ts_text"),
-        json_key_text(doc, "$.uuid").alias("uuid"),
+        json_key_text(doc, "sessionId", F.col("text")).alias("session_id"),
+        json_key_text(doc, "timestamp", F.col("text")).alias("ts_text"),
+        json_key_text(doc, "uuid", F.col("text")).alias("uuid"),
     )
 
 

@@ -23,6 +23,7 @@ from tracelake.functions.jsontext import (
     json_timestamp,
     kind,
 )
+from tracelake.functions.measures import prefix
 from tracelake.functions.paths import project_of
 
 STRING_FIELDS = {
@@ -99,10 +100,10 @@ def event_fields() -> dict[str, Column]:
 def typed_records(records: DataFrame) -> DataFrame:
     """Type records that carry `doc` (the parsed object), `path`, `line_no` and `written_at`.
 
-    The result keeps `doc`, `tool_uses` and `written_at` for operators that need more than the
-    public columns; `public_events` drops them.
+    The result keeps `doc`, `written_at`, `text` (a message's plain text) and other fields for
+    operators that need more than the public columns; `public_events` drops them.
     """
-    return records.select(*[c.alias(name) for name, c in event_fields().items()], "doc")
+    return records.select(*[c.alias(name) for name, c in event_fields().items()], text_of_content().alias("text"), "doc")
 
 
 def public_events(events: DataFrame) -> DataFrame:
@@ -116,12 +117,16 @@ def _block_field(block: Column, name: str) -> Column:
     return json_string(block, (BLOCK_STRING_FIELDS | BLOCK_LINK_FIELDS)[name])
 
 
-def block_structs(names: list[str]) -> Column:
-    """The elements of `doc`'s message.content as structs of the named fields; NULL when it is no array."""
-    return F.transform(
-        json_array(F.col("doc"), "$.message.content"),
-        lambda b: F.struct(*[_block_field(b, name).alias(name) for name in names]),
-    )
+def block_structs(names: list[str], cut: dict[str, int] | None = None) -> Column:
+    """The elements of `doc`'s message.content as structs of the named fields; NULL when it is no array.
+
+    `cut` says how many characters of a field are needed.
+    """
+    def field(block: Column, name: str) -> Column:
+        value = _block_field(block, name)
+        return (prefix(value, cut[name]) if cut and name in cut else value).alias(name)
+
+    return F.transform(json_array(F.col("doc"), "$.message.content"), lambda b: F.struct(*[field(b, name) for name in names]))
 
 
 def content_blocks(events: DataFrame) -> DataFrame:

@@ -20,9 +20,8 @@ from pyspark.sql import types as T
 from tracelake.session import materialize
 from tracelake.functions.jsontext import at, is_single_object, kind
 from tracelake.functions.paths import project_of, session_of_file
-from tracelake.operators.events import text_of_content
 from tracelake.operators.numbering import number_rows
-from tracelake.sources import snapshots
+from tracelake.sources import upserts
 
 col = F.col
 
@@ -242,7 +241,7 @@ def audit_batches(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], AUDIT_SCHEMA)
     files = spark.read.text(pattern, wholetext=True).select(
         F.regexp_replace(col("_metadata.file_name"), r"\.txt$", "").alias("batch"),
-        F.regexp_count(col("value"), F.lit(f"(?m)^{SESSION_MARKER}")).cast("bigint").alias("sessions"),
+        F.regexp_count(col("value"), F.lit(f"(?md)^{SESSION_MARKER}")).cast("bigint").alias("sessions"),
     )
     total = files.select(F.count(F.lit(1))).scalar()
     return files.select("batch", "sessions", total.cast("bigint").alias("total_files"))
@@ -350,16 +349,23 @@ def upsert_labels(label_lines: DataFrame | None, replies: DataFrame | None) -> D
     return upsert_candidates(_ranked_candidates(from_file, from_replies)).select(*CLASSIFICATION_COLUMNS)
 
 
+def _newest_labels(candidates: DataFrame) -> DataFrame:
+    return upsert_candidates(candidates.drop("batch")).withColumn("batch", F.lit(None).cast("bigint"))
+
+
 def upsert_into_table(spark: SparkSession, table_root: str, label_lines: DataFrame | None,
-                      replies: DataFrame | None) -> DataFrame:
-    """Merge new candidates into the stored classification table and write a new version."""
+                      replies: DataFrame | None, batch: int | None = None) -> DataFrame:
+    """Add new candidates to the stored classification table and return it. Only the new labels are written."""
     from_file = file_labels(label_lines) if label_lines is not None else None
     from_replies = parse_labels(replies) if replies is not None else None
-    new = _ranked_candidates(from_file, from_replies)
-    current = snapshots.read_latest(spark, table_root)
-    merged = new if current is None else new.unionByName(current)
-    path = snapshots.write_version(upsert_candidates(merged), table_root)
-    return spark.read.parquet(path)
+    upserts.upsert(upsert_candidates(_ranked_candidates(from_file, from_replies)), table_root, _newest_labels, batch)
+    return read_labels(spark, table_root)
+
+
+def read_labels(spark: SparkSession, table_root: str) -> DataFrame:
+    """The stored classification table: the newest label of each session."""
+    found = upserts.read_merged(spark, table_root, _newest_labels)
+    return upsert_candidates(_ranked_candidates(file_labels(spark.createDataFrame([], "line_no bigint, line string")), None)) if found is None else found.drop("batch")
 
 
 # --- labelling runs ---------------------------------------------------------
@@ -424,11 +430,11 @@ def label_until_done(
     """
     table = f"{work}/classification"
     meaningful = meaningful_sessions(load_digests(digests), min_chars)
-    if snapshots.read_latest(spark, table) is None:
+    if read_labels(spark, table).isEmpty():
         upsert_into_table(spark, table, label_lines, None)
     next_reply = 0
     while True:
-        labelled = snapshots.read_latest(spark, table).select("session_id")
+        labelled = read_labels(spark, table).select("session_id")
         pending = pending_sessions(meaningful, labelled)
         batched = assign_batches(pending, size)
         prompts = render_prompts(batched, header)
@@ -443,7 +449,7 @@ def label_until_done(
         after = upsert_into_table(spark, table, None, replies).count()
         if after == before:
             break
-    return snapshots.read_latest(spark, table).select(*CLASSIFICATION_COLUMNS)
+    return read_labels(spark, table).select(*CLASSIFICATION_COLUMNS)
 
 
 # --- reports on labelling ---------------------------------------------------
@@ -511,15 +517,16 @@ def label_reply_outcomes(replies: DataFrame) -> DataFrame:
 # --- digests from logs --------------------------------------------------------
 
 PART_MESSAGES = 1000
+MESSAGE_FIELDS = ["session_id", "type", "ts", "uuid", "path", "line_no", "text"]
 
 
 def session_transcripts(events: DataFrame) -> DataFrame:
     """Every session's messages with text, numbered from 0 in the order ts (null last), uuid, path, line_no.
 
-    Messages are numbered over a range partitioning of all sessions, so no task sorts a whole session.
+    `events` needs the fields `MESSAGE_FIELDS`. Messages are numbered over a range partitioning of all sessions, so no task sorts a whole session.
     """
     said = events.filter((col("session_id") != "") & col("type").isin("user", "assistant")).select(
-        "session_id", "type", "ts", "uuid", "path", "line_no", text_of_content().alias("text")
+        "session_id", "type", "ts", "uuid", "path", "line_no", "text"
     ).filter(col("text") != "")
     order = [col("session_id"), col("ts").asc_nulls_last(), col("uuid"), col("path"), col("line_no")]
     numbered = number_rows(said, order, "_n")

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake.functions.measures import prefix
 from tracelake.operators.dedup import LOSSLESS, latest_per_key, with_key_texts
-from tracelake.operators.events import block_structs, event_fields, public_events, typed_records
+from tracelake.operators.events import block_structs, event_fields, public_events, text_of_content, typed_records
 from tracelake.operators.scan import scan_all_logs
 from tracelake.operators.validate import check_lines, valid_lines
 from tracelake.sources.tables import read_log_tables
@@ -43,13 +44,16 @@ def events_from_lines(session_lines: DataFrame | None, history_lines: DataFrame
 
 def fields_from_lines(
     session_lines: DataFrame | None, history_lines: DataFrame | None, fields: list[str],
-    block_fields: list[str] | None = None, key: str = LOSSLESS,
+    block_fields: list[str] | None = None, key: str = LOSSLESS, cut: dict[str, int] | None = None,
 ) -> DataFrame:
-    """The named fields of typed events, and with `block_fields` one row per content block with those as well."""
-    typed = event_fields()
-    carried = [typed[name].alias(name) for name in fields]
+    """The named fields of typed events, and with `block_fields` one row per content block with those as well.
+
+    `text` is the plain text of a message. `cut` says how many characters of a field are needed.
+    """
+    cut, typed = cut or {}, event_fields() | {"text": text_of_content()}
+    carried = [(prefix(typed[name], cut[name]) if name in cut else typed[name]).alias(name) for name in fields]
     if block_fields:
-        carried.append(block_structs(block_fields).alias("blocks"))
+        carried.append(block_structs(block_fields, cut).alias("blocks"))
     keyed = with_key_texts(valid_lines(checked_lines(session_lines, history_lines, distinct=False)))
     events = latest_per_key(keyed.withColumn("event", F.struct(*carried)), key, carry=["event"]).select("event.*")
     return events.select(*fields, F.explode("blocks").alias("block")).select(*fields, "block.*") if block_fields else events

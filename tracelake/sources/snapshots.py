@@ -17,17 +17,18 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions of the table, ascending."""
+def numbered_folders(spark: SparkSession, root: str, name: str, marker: str | None = None) -> list[int]:
+    """The numbers of the folders `<name>=<number>` in `root` (of those that hold `marker`, if one is given), ascending."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
         return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    found = [status.getPath() for status in fs.listStatus(path) if status.getPath().getName().startswith(f"{name}=")]
+    return sorted(int(p.getName().split("=", 1)[1]) for p in found if marker is None or fs.exists(jvm.org.apache.hadoop.fs.Path(p, marker)))
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions of the table, ascending."""
+    return numbered_folders(spark, root, "version", "_SUCCESS")
 
 
 def latest_path(spark: SparkSession, root: str) -> str | None:
@@ -40,10 +41,9 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write `df` as the next version of the table and return its path."""
-    spark = df.sparkSession
-    v = versions(spark, root)
-    path = f"{root.rstrip('/')}/version={(v[-1] + 1 if v else 1):06d}"
+def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
+    """Write `df` as a new version of the table (default: the next) and return its path."""
+    version = version or max(versions(df.sparkSession, root), default=0) + 1
+    path = f"{root.rstrip('/')}/version={version:06d}"
     df.write.mode("overwrite").parquet(path)
     return path

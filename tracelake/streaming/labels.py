@@ -1,7 +1,7 @@
 """Upsert labels continuously as model replies arrive.
 
 Each micro-batch of replies is parsed; rejected lines go to a quarantine table
-(partition = epoch) and accepted labels are merged into the versioned
+(partition = epoch) and accepted labels are added to the
 classification table with their rank, so a reply that arrives after a newer
 reply for the same session never overwrites it, and a replayed batch changes
 nothing.
@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracelake.session import materialize
 from tracelake.plans import labelling as L
-from tracelake.sources import snapshots
 
 REPLY_SCHEMA = (
     "reply_id bigint, batch_name string, sent_ids array<string>, replied_at timestamp, response string, error string"
@@ -38,15 +37,15 @@ def start_label_upserts(replies: DataFrame, label_lines: DataFrame | None, work:
     quarantine = f"{work.rstrip('/')}/rejected_lines"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if snapshots.read_latest(spark, table) is None:
-            L.upsert_into_table(spark, table, label_lines, None)
+        if epoch == 0 and label_lines is not None:
+            L.upsert_into_table(spark, table, label_lines, None, batch=0)
         batch = materialize(batch)
         (
             L.rejected_reply_lines(batch).withColumn("epoch", F.lit(epoch).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
             .parquet(quarantine)
         )
-        L.upsert_into_table(spark, table, None, batch)
+        L.upsert_into_table(spark, table, None, batch, batch=epoch + 1)
 
     writer = replies.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -54,4 +53,4 @@ def start_label_upserts(replies: DataFrame, label_lines: DataFrame | None, work:
 
 
 def read_classification(spark: SparkSession, work: str) -> DataFrame:
-    return snapshots.read_latest(spark, classification_path(work)).select(*L.CLASSIFICATION_COLUMNS)
+    return L.read_labels(spark, classification_path(work)).select(*L.CLASSIFICATION_COLUMNS)
