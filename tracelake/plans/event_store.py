@@ -95,13 +95,14 @@ def update_events(spark: SparkSession, store: str, typed: DataFrame) -> list[dt.
     days = [r["day"] for r in typed.select("day").distinct().collect()]
     if not days:
         return []
-    merged = typed
+    merged, replaces = typed, False
     if I.path_exists(spark, f"{store}/events"):
-        merged = typed.unionByName(spark.read.schema(typed.schema).parquet(f"{store}/events").where(I.days_filter(days)))
+        old = spark.read.schema(typed.schema).parquet(f"{store}/events").where(I.days_filter(days))
+        merged, replaces = typed.unionByName(old), not old.isEmpty()
     order = ["day", "key.session_id", "key.ts_text", "key.uuid"]
-    # Materialised before the write, as it replaces files that are read here.
-    laid_out = materialize(newest_records(merged).repartitionByRange(*order).sortWithinPartitions(*order))
-    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{store}/events")
+    laid_out = newest_records(merged).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Materialised before the write if it replaces files that are read here.
+    (materialize(laid_out) if replaces else laid_out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{store}/events")
     typed.select("day", "run_id", "loaded_at").distinct().coalesce(1).write.mode("append").parquet(f"{store}/loads")
     return days
 

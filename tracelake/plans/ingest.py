@@ -82,15 +82,25 @@ def run_info(runs: DataFrame, run_id: int | None) -> dict:
 
 # --- landing ----------------------------------------------------------------
 
+def keyed_lines(checked: DataFrame) -> DataFrame:
+    """Checked lines with what a load stores of them: key texts, day and the text, but no longer the parsed document."""
+    return with_key_texts(checked).select(
+        F.to_date(json_timestamp(col("doc"), "$.timestamp")).alias("day"), "source", "path", "line_no", *KEY_TEXTS, "text", "valid",
+        F.when(~col("valid"), col("line")).alias("line"), col("written_at").cast("timestamp").alias("written_at"),
+    )
+
+
 def landing_rows(checked: DataFrame, metadata: str, run_id: int) -> DataFrame:
     """Valid checked lines in landing form, with key texts, day and a hash of the text."""
-    keyed = with_key_texts(valid_lines(checked))
-    return keyed.select(
-        F.to_date(json_timestamp(col("doc"), "$.timestamp")).alias("day"),
-        "path", "line_no", *KEY_TEXTS,
+    return _landed(keyed_lines(checked), metadata, run_id)
+
+
+def _landed(keyed: DataFrame, metadata: str, run_id: int) -> DataFrame:
+    return valid_lines(keyed).select(
+        "day", "path", "line_no", *KEY_TEXTS,
         col("text").alias("data"),
         F.lit(metadata).alias("metadata"),
-        col("written_at").cast("timestamp").alias("written_at"),
+        "written_at",
         F.sha2(col("text"), 256).alias("line_hash"),
         F.lit(run_id).cast("bigint").alias("run_id"),
     )
@@ -140,24 +150,23 @@ def days_filter(days: list) -> Column:
 def compact(spark: SparkSession, new_rows: DataFrame, raw: str, key: str = LOSSLESS, partitions: int | None = None) -> list:
     """Merge `new_rows` (landing form) into the raw table, rewriting only the days they touch.
 
-    Returns the list of rewritten days. The merged days are materialised before
-    the overwrite, so the rewrite never reads the files it replaces.
+    Returns the list of rewritten days. If the table has rows of these days, the merged
+    ones are materialised before the overwrite, so it never reads the files it replaces.
     """
     days = [r["day"] for r in new_rows.select("day").distinct().collect()]
     if not days:
         return []
-    merged = new_rows.select(*STORED_COLUMNS)
+    merged, replaces = new_rows.select(*STORED_COLUMNS), False
     if path_exists(spark, raw):
         old = spark.read.schema(STORED_SCHEMA).parquet(raw).filter(days_filter(days)).select(*STORED_COLUMNS)
-        merged = merged.unionByName(old)
+        merged, replaces = merged.unionByName(old), not old.isEmpty()
     order = [col("day"), col("session_id"), col("ts_text"), col("uuid")]
     deduped = dedup_stored(merged, key)
     laid_out = (
         deduped.repartitionByRange(partitions, *order) if partitions else deduped.repartitionByRange(*order)
     ).sortWithinPartitions(*order)
-    laid_out = materialize(laid_out)
     (
-        laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (materialize(laid_out) if replaces else laid_out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").parquet(raw)
     )
     return days
@@ -216,7 +225,7 @@ def load_lines(
     stored_meta = checked_metadata(spark, metadata)
     read = Observation()  # blank lines are read as well, but go no further
     scanned = scan_all_logs(session_lines, history_lines, distinct=True).observe(read, F.count(F.lit(1)).alias("lines"))
-    checked = materialize(check_lines(scanned))
+    checked = materialize(keyed_lines(check_lines(scanned)))
     budget = [r.asDict() for r in error_budget(checked, max_bad_ratio).collect()]
     enforce_budget(budget, fail_on_budget)
     (
@@ -224,7 +233,7 @@ def load_lines(
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
         .parquet(f"{work}/quarantine")
     )
-    append_landing(landing_rows(checked, stored_meta, run_id), f"{work}/landing")
+    append_landing(_landed(checked, stored_meta, run_id), f"{work}/landing")
     new_rows = read_run(spark, f"{work}/landing", run_id)
     days = compact(spark, new_rows, f"{work}/raw", key)
     totals = checked.agg(

@@ -46,10 +46,14 @@ DEFAULT_MIN_CHARS = 50
 SESSION_MARKER = "=== SESSION"
 
 # Instructions placed before the sessions of every batch prompt.
-DEFAULT_HEADER = """You will read several coding-agent sessions. For every session, write one line holding a JSON object with these keys:
-session_id (the id after SESSION), remarkable (true or false) and remarkable_reason, user_corrected_agent (true or false) and correction_detail, agent_was_right (true or false) and agent_right_detail, sensitive_info (true or false) and sensitive_detail.
-A detail is a short phrase when its flag is true and an empty string otherwise. For a session too short to judge, set every flag to false.
-Write only those lines, one per session, and nothing else.
+DEFAULT_HEADER = """Each section below records one session of a person with a coding agent. Every flag asks a question about it, and has a detail that names what you found:
+
+remarkable, remarkable_reason: would a colleague learn something from this session, such as an unexpected cause or a rare way to solve a problem?
+user_corrected_agent, correction_detail: did the person point out a mistake that the agent then took back?
+agent_was_right, agent_right_detail: did the person object, and did what followed bear the agent out?
+sensitive_info, sensitive_detail: does the text show secrets, access data or facts of someone's private life?
+
+A program reads your answer as JSON Lines: for each section an object with its session_id, the flags as booleans and the details as strings. What the text doesn't show is false, with an empty detail.
 
 """
 
