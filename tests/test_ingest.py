@@ -1,4 +1,7 @@
+import datetime as dt
+
 import duckdb
+from pyspark.sql import functions as F
 
 from tracelake.plans import ingest as I
 from tracelake.plans import pipeline as P
@@ -58,19 +61,36 @@ def test_rescan_replay_matches_run_by_run_simulation(spark, sf0001):
     s = [(p, n, w.replace(tzinfo=None), line) for p, n, w, line in s]
     h = [(p, n, w.replace(tzinfo=None), line) for p, n, w, line in h]
     expected = sorted(simulate_rescans(s, h, runs).values())
-    session, history = read_log_tables(spark, sf0001)
-    got = sorted((r.path, r.line_no, r.data, r.metadata, r.run_id)
-                 for r in I.replay_rescans(session, history, read_table(spark, sf0001, "ingest_runs")).collect())
-    assert got == expected
+    tables = read_log_tables(spark, sf0001)
+    log = read_table(spark, sf0001, "ingest_runs")
+
+    def stored(work):
+        return sorted((r.path, r.line_no, r.data, r.metadata, r.run_id) for r in I.read_raw(spark, f"{work}/raw").collect())
+
+    at_once, in_turns = work_dir(spark, "rescan"), work_dir(spark, "rescan")
+    all_files = I.rescan_changed_files(spark, *tables, log, at_once)
+    assert stored(at_once) == expected
+    # Runs made up for in several calls leave the same table, and later calls reload grown files alone.
+    middle = runs[len(runs) // 2][0]
+    I.rescan_changed_files(spark, *tables, log.where(F.col("run_id") <= middle), in_turns)
+    later = I.rescan_changed_files(spark, *tables, log, in_turns)
+    assert stored(in_turns) == expected
+    assert 0 < later["files_reloaded"] < all_files["files_reloaded"] == later["files_listed"]
+    assert I.rescan_changed_files(spark, *tables, log, in_turns)["files_listed"] == 0
 
 
-def test_rescan_runs_with_manifest(spark):
+def test_rescan_reloads_a_grown_file_whole(spark):
     session, history = tables(spark)
     work = work_dir(spark, "rescan-test")
-    first = I.rescan_run(spark, session.filter("line_no < 3"), history, work, 1, "{}")
-    assert first.stats["files_reloaded"] == 4
-    second = I.rescan_run(spark, session, history, work, 2, "{}")
-    assert second.stats["files_reloaded"] == 1
+    late = dt.datetime(2100, 1, 1)
+    runs = spark.createDataFrame([(1, late, '{"n":1}'), (2, late + dt.timedelta(1), "[]"), (3, late + dt.timedelta(2), '{"n":3}')], "run_id bigint, started_at timestamp, metadata string")
+    first = I.rescan_changed_files(spark, session.filter("line_no < 3"), history, runs.where("run_id = 1"), work)
+    assert first["files_reloaded"] == first["files_listed"] == 4
+    # A run with rejected metadata stores nothing.
+    assert I.rescan_changed_files(spark, session, history, runs.where("run_id < 3"), work)["files_reloaded"] == 0
+    assert I.rescan_changed_files(spark, session, history, runs, work)["files_reloaded"] == 1
     full = I.load_lines(spark, session, history, work_dir(spark, "rescan-ref"), 1, "{}")
-    assert sorted((r.path, r.line_no) for r in second.table.collect()) == sorted(
-        (r.path, r.line_no) for r in full.table.collect())
+    rows = I.read_raw(spark, f"{work}/raw").collect()
+    assert sorted((r.path, r.line_no) for r in rows) == sorted((r.path, r.line_no) for r in full.table.collect())
+    grown = {r.path for r in session.where("line_no >= 3").select("path").distinct().collect()}
+    assert all((r.run_id, r.metadata) == ((3, '{"n":3}') if r.path in grown else (1, '{"n":1}')) for r in rows)

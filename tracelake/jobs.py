@@ -280,7 +280,7 @@ def work_stretches(spark: SparkSession, folder: str, pause_seconds: int = E.DEFA
 
 def usage_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per user and week, with each line under the metadata of the loader run that brought it."""
-    lines = [ES.with_loads(table, _runs(spark, folder)) for table in read_log_tables(spark, folder)]
+    lines = [I.with_loads(table, _runs(spark, folder)) for table in read_log_tables(spark, folder)]
     return E.usage_by_user(ES.newest_records(ES.typed_lines(*lines)))
 
 
@@ -482,10 +482,14 @@ def ingest_once(spark: SparkSession, folder: str, run_id: int | None = None, wor
     return result.table.select(*I.RAW_COLUMNS)
 
 
-def ingest_changed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw table after every loader run rescanned the logs, reloading only new or grown files."""
-    session_lines, history_lines = read_log_tables(spark, folder)
-    return I.replay_rescans(session_lines, history_lines, _runs(spark, folder))
+def ingest_changed_files(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The raw table after all loader runs have rescanned the logs, reloading only new or grown files.
+
+    With the `work` folder of an earlier call, only runs since then are made up for.
+    """
+    work = work or work_dir(spark, "rescans")
+    I.rescan_changed_files(spark, *read_log_tables(spark, folder), _runs(spark, folder), work)
+    return I.read_raw(spark, f"{work}/raw").select(*I.RAW_COLUMNS, "run_id")
 
 
 def event_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.operators.dedup import KEY_TEXTS, with_key_texts
@@ -31,42 +31,9 @@ from tracelake.session import materialize
 col = F.col
 
 BLOCK_FIELDS = [*BLOCK_STRING_FIELDS, *BLOCK_LINK_FIELDS, "is_error"]
-# Loads that a line can belong to are looked up by the stretch of time it was written in.
-STRETCH_SECONDS = 600
 RUNS_AT_ONCE = 200
 
 
-def _stretch(time: Column) -> Column:
-    return F.floor(F.unix_micros(time) / F.lit(STRETCH_SECONDS * 1_000_000)).cast("bigint")
-
-
-def with_loads(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Lines with `run_id`, `loaded_at` and `metadata` of the loader run that brought them.
-
-    That is the first accepted run that started when the line was there. Lines written after
-    the last run come with the closing load, which has no run and the metadata '{}'.
-    """
-    accepted = I.attach_metadata(runs).where("accepted").join(runs.select("run_id", "started_at"), "run_id")
-    in_turn = Window.orderBy("started_at", "run_id")  # one row for each loader run
-    spans = accepted.select("run_id", "started_at", "stored", F.lag("started_at").over(in_turn).alias("after"))
-    first = spans.where("after is null").first()
-    lines = lines.withColumn("_stretch", _stretch(col("written_at")))
-    if first is None:
-        first = {"run_id": None, "started_at": None, "stored": None}
-    later = spans.where("after < started_at").select(
-        col("run_id").alias("_run"), col("started_at").alias("_until"), col("stored").alias("_stored"), "after",
-        F.explode(F.sequence(_stretch(col("after")), _stretch(col("started_at")))).alias("_stretch"),
-    )
-    joined = lines.join(later, (lines["_stretch"] == later["_stretch"]) & (col("written_at") > col("after")) & (col("written_at") <= col("_until")), "left")
-    early = col("written_at") <= F.lit(first["started_at"]).cast("timestamp")
-    return joined.select(
-        *[c for c in lines.columns if c != "_stretch"],
-        F.when(early, F.lit(first["run_id"])).otherwise(col("_run")).cast("bigint").alias("run_id"),
-        F.when(early, F.lit(first["started_at"])).otherwise(col("_until")).cast("timestamp").alias("loaded_at"),
-        F.coalesce(F.when(early, F.lit(first["stored"])).otherwise(col("_stored")), F.lit(I.EMPTY_METADATA)).alias("metadata"),
-    )
-
-
 def without_loads(lines: DataFrame) -> DataFrame:
     """Lines that a single load brings, with the metadata '{}'."""
     return lines.select("*", F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("timestamp").alias("loaded_at"), F.lit(I.EMPTY_METADATA).alias("metadata"))
@@ -115,7 +82,7 @@ def catch_up(spark: SparkSession, store: str, session_lines: DataFrame, history_
     for after, until in zip(bounds, bounds[1:]):
         span = F.lit(True) if after is None else col("written_at") > F.lit(after)
         span = span if until is None else span & (col("written_at") <= F.lit(until))
-        brought = [with_loads(lines.where(span), runs) for lines in (session_lines, history_lines)]
+        brought = [I.with_loads(lines.where(span), runs) for lines in (session_lines, history_lines)]
         update_events(spark, store, typed_lines(*brought))
 
 

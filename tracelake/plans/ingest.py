@@ -17,6 +17,7 @@ then greatest line_no; between equal copies the later run wins.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from tracelake.functions.jsontext import is_single_object, json_timestamp, strip
 from tracelake.operators.dedup import KEY_TEXTS, LOSSLESS, key_columns, with_key_texts
 from tracelake.operators.scan import scan_all_logs
 from tracelake.operators.validate import check_lines, enforce_budget, error_budget, valid_lines
+from tracelake.sources import snapshots
 from tracelake.sources.files import read_log_directory
 
 col = F.col
@@ -41,6 +43,8 @@ STORED_SCHEMA = (
 )
 WINNER_ORDER = ["written_at", "path", "line_no", "run_id"]
 EMPTY_METADATA = "{}"
+# Loads that a line can belong to are looked up by the stretch of time it was written in.
+STRETCH_SECONDS = 600
 
 
 class MetadataRejected(ValueError):
@@ -95,7 +99,7 @@ def landing_rows(checked: DataFrame, metadata: str, run_id: int) -> DataFrame:
     return _landed(keyed_lines(checked), metadata, run_id)
 
 
-def _landed(keyed: DataFrame, metadata: str, run_id: int) -> DataFrame:
+def _landed(keyed: DataFrame, metadata: str | Column, run_id: int | Column) -> DataFrame:
     return valid_lines(keyed).select(
         "day", "path", "line_no", *KEY_TEXTS,
         col("text").alias("data"),
@@ -282,90 +286,69 @@ def ingest_once(
 
 # --- periodic rescans ---------------------------------------------------------
 
-def file_line_counts(lines: DataFrame) -> DataFrame:
-    """Per file: its number of distinct lines (the manifest entry)."""
-    return lines.groupBy("path").agg(F.count_distinct("line_no").alias("lines"))
+def _stretch(time: Column) -> Column:
+    return F.floor(F.unix_micros(time) / F.lit(STRETCH_SECONDS * 1_000_000)).cast("bigint")
 
 
-def changed_files(current: DataFrame, manifest: DataFrame | None) -> DataFrame:
-    """Files that are new or hold more lines than in the manifest."""
-    if manifest is None:
-        return current.select("path")
-    joined = current.join(manifest.withColumnRenamed("lines", "_before"), "path", "left")
-    return joined.filter(col("_before").isNull() | (col("lines") > col("_before"))).select("path")
+def with_loads(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Lines with `run_id`, `loaded_at` and `metadata` of the loader run that brought them.
 
+    That is the first accepted run that started when the line was there. Lines written after
+    the last run come with the closing load, which has no run and the metadata '{}'.
+    """
+    accepted = attach_metadata(runs).where("accepted").join(runs.select("run_id", "started_at"), "run_id")
+    in_turn = Window.orderBy("started_at", "run_id")  # one row for each loader run
+    spans = accepted.select("run_id", "started_at", "stored", F.lag("started_at").over(in_turn).alias("after"))
+    first = spans.where("after is null").first()
+    lines = lines.withColumn("_stretch", _stretch(col("written_at")))
+    if first is None:
+        first = {"run_id": None, "started_at": None, "stored": None}
+    later = spans.where("after < started_at").select(
+        col("run_id").alias("_run"), col("started_at").alias("_until"), col("stored").alias("_stored"), "after",
+        F.explode(F.sequence(_stretch(col("after")), _stretch(col("started_at")))).alias("_stretch"),
+    )
+    joined = lines.join(later, (lines["_stretch"] == later["_stretch"]) & (col("written_at") > col("after")) & (col("written_at") <= col("_until")), "left")
+    early = col("written_at") <= F.lit(first["started_at"]).cast("timestamp")
+    return joined.select(
+        *[c for c in lines.columns if c != "_stretch"],
+        F.when(early, F.lit(first["run_id"])).otherwise(col("_run")).cast("bigint").alias("run_id"),
+        F.when(early, F.lit(first["started_at"])).otherwise(col("_until")).cast("timestamp").alias("loaded_at"),
+        F.coalesce(F.when(early, F.lit(first["stored"])).otherwise(col("_stored")), F.lit(EMPTY_METADATA)).alias("metadata"),
+    )
 
-def rescan_run(
-    spark: SparkSession,
-    session_lines: DataFrame | None,
-    history_lines: DataFrame | None,
-    work: str,
-    run_id: int,
-    metadata: str | None,
-) -> LoadResult:
-    """One periodic run over the current lines: reload new or grown files whole, skip the rest.
 
-    The manifest (line count per file) is read from the last successful run and
-    written as this run's only after its load succeeded, so a failed run leaves
-    its changes to the next one.
-    """
-    from tracelake.sources import snapshots
+def rescan_changed_files(spark: SparkSession, session_lines: DataFrame | None, history_lines: DataFrame | None, runs: DataFrame, work: str) -> dict[str, int]:
+    """Bring the raw table under `work` up to date with all loader runs since the last call; returns counts.
 
-    stored_meta = checked_metadata(spark, metadata)
-    parts = [df for df in (session_lines, history_lines) if df is not None]
-    listing = parts[0].select("path", "line_no")
-    for p in parts[1:]:
-        listing = listing.unionByName(p.select("path", "line_no"))
-    current = materialize(file_line_counts(listing))
-    todo = changed_files(current, snapshots.read_latest(spark, f"{work}/manifest"))
-
-    def only_changed(df):
-        return None if df is None else df.join(todo, "path", "left_semi")
-
-    result = load_lines(spark, only_changed(session_lines), only_changed(history_lines), work, run_id, stored_meta)
-    snapshots.write_version(current, f"{work}/manifest")
-    result.stats["files_reloaded"] = todo.count()
-    return result
-
-
-def replay_rescans(session_lines: DataFrame, history_lines: DataFrame, runs: DataFrame, key: str = LOSSLESS) -> DataFrame:
-    """The raw table after replaying every loader run as a periodic rescan, in closed form.
-
-    Run r reloads a file when it holds more lines at r than at the previous
-    successful run. A file's lines only grow, so all its lines written by the
-    last successful run's start are stored, and the last run that reloaded it
-    is the first successful run starting at or after its newest such line.
-    That run's metadata and id are carried by the file's rows. Runs are matched
-    to files by an equi-join on the day of the newest line against the days
-    each run's interval covers, so no pairs beyond those days are formed.
+    The files are listed first, with the lines they held at the last of these runs. Those that
+    are new or hold more lines than in the manifest are read again, whole; no others are read.
+    Their rows carry the id and metadata of the last run that found the file grown. A run whose
+    metadata is rejected brings nothing, so its changes come with the next one.
+
+    The manifest (path, lines, run_id) is written last: a call that fails is simply repeated.
     """
-    accepted = attach_metadata(runs).filter(col("accepted")).join(runs.select("run_id", "started_at"), "run_id")
-    ordered = Window.orderBy("run_id")
-    intervals = accepted.select(
-        "run_id", "started_at", "stored", F.lag("started_at").over(ordered).alias("prev_started_at")
-    )
-    last = accepted.agg(F.max("started_at").alias("t")).first()["t"]
-    if last is None:
-        return session_lines.sparkSession.createDataFrame(
-            [], "path string, line_no bigint, session_id string, ts_text string, uuid string, data string, "
-                "metadata string, run_id bigint")
-    session_now = lines_until(session_lines, last)
-    history_now = lines_until(history_lines, last)
-    present = session_now.select("path", "written_at").unionByName(history_now.select("path", "written_at"))
-    newest = present.groupBy("path").agg(F.max("written_at").alias("newest"))
-    earliest = present.select(F.min(F.to_date("written_at"))).scalar()
-    first_day = F.coalesce(F.to_date(col("prev_started_at")), earliest)
-    run_days = intervals.select(
-        "run_id", "started_at", "prev_started_at", "stored",
-        F.explode(F.sequence(first_day, F.to_date("started_at"))).alias("day"),
-    )
-    matched = newest.join(run_days, F.to_date(newest["newest"]) == run_days["day"]).filter(
-        (col("newest") <= col("started_at"))
-        & (col("prev_started_at").isNull() | (col("newest") > col("prev_started_at")))
-    ).select("path", col("run_id").alias("reload_run"), col("stored").alias("reload_meta"))
-    checked = check_lines(scan_all_logs(session_now, history_now, distinct=True))
-    rows = landing_rows(checked, EMPTY_METADATA, 0).drop("metadata", "run_id")
-    rows = rows.join(matched, "path").select(
-        *[c for c in rows.columns], col("reload_meta").alias("metadata"), col("reload_run").alias("run_id")
-    )
-    return dedup_stored(rows, key).select(*RAW_COLUMNS, "run_id")
+    manifest = snapshots.read_latest(spark, f"{work}/manifest")
+    done = None if manifest is None else manifest.agg(F.max("run_id").alias("run_id")).first()["run_id"]
+    pending = runs if done is None else runs.where(col("run_id") > done)
+    accepted = attach_metadata(pending).where("accepted").join(pending.select("run_id", "started_at"), "run_id")
+    last = accepted.agg(F.max("run_id").alias("run_id"), F.max("started_at").alias("started_at")).first()
+    stats = {"files_listed": 0, "files_reloaded": 0, "rows_loaded": 0, "bad_lines": 0}
+    if last["run_id"] is None:
+        return stats
+
+    tables = [lines_until(lines, last["started_at"]) for lines in (session_lines, history_lines)]
+    entries = reduce(DataFrame.unionByName, [lines.select("path", "line_no", "written_at") for lines in tables if lines is not None])
+    load = F.max(F.struct("loaded_at", "run_id", "metadata")).alias("load")
+    listed = materialize(with_loads(entries, pending).groupBy("path").agg(F.count_distinct("line_no").alias("lines"), load))
+    before = spark.createDataFrame([], "path string, _lines bigint") if manifest is None else manifest.select("path", col("lines").alias("_lines"))
+    grown = listed.join(before, "path", "left").where(col("lines") > F.coalesce("_lines", F.lit(0)))
+    grown = materialize(grown.select("path", "load.run_id", "load.metadata"))
+
+    changed = [None if lines is None else lines.join(grown, "path", "left_semi") for lines in tables]
+    checked = materialize(keyed_lines(check_lines(scan_all_logs(*changed, distinct=True))).join(grown, "path"))
+    bad = checked.where(~col("valid")).select("source", "path", "line_no", "line", "run_id")
+    bad.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{work}/quarantine")
+    compact(spark, _landed(checked, col("metadata"), col("run_id")), f"{work}/raw")
+    snapshots.write_version(listed.select("path", "lines", F.lit(last["run_id"]).cast("bigint").alias("run_id")), f"{work}/manifest")
+    counts = checked.agg(F.count_if("valid").alias("rows_loaded"), F.count_if(~col("valid")).alias("bad_lines")).first()
+    return stats | {"files_listed": listed.count(), "files_reloaded": grown.count()} | counts.asDict()
