@@ -10,7 +10,10 @@ Exact, and without comparing all pairs:
 4. Inside a group, each set asks which others share T of its shingles (T-occurrence search
    by DivideSkip, `links_within`): its short inverted lists are merged and counted, and the
    few candidates left are looked up in the long ones by binary search. Only links that
-   join two parts leave the task. A large group is cut into blocks, and a task takes two.
+   join two parts leave the task. A large group is cut into blocks, and a task takes two:
+   first every block meets block 0, which joins most copies of a text. Then only the texts
+   outside the largest part so found still meet all others, so the work on a group of
+   near copies grows with its size, not with its square.
 5. The links' connected components are the result.
 
 Words are runs between white space, with A-Z in lower case; a shingle is five of them, and
@@ -29,13 +32,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.session import materialize
 
 WORDS = 5
-BLOCK = 4000
+#: Shingles in a block of texts; a short text counts as one of LEAST.
+BLOCK = 2_000_000
+LEAST = 1000
 CACHED_WORDS = 500_000
 SIGNATURE = "id bigint, n bigint, digest binary, filed array<bigint>"
 
@@ -191,6 +196,42 @@ def _group_links(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([ids[a] for a, _ in found], pa.int64()), "b": pa.array([ids[b] for _, b in found], pa.int64())})
 
 
+def _blocks(size: Column) -> Column:
+    return F.ceil(size / BLOCK).cast("int")
+
+
+def _number(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), F.greatest(blocks, F.lit(1))).cast("int")
+
+
+def _block_links(texts: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Links (a, b) between texts whose blocks meet: `dealt` has id, component, block and the blocks from 0 to `last` that it meets."""
+    met = dealt.select("id", "component", "block", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other"))
+    placed = met.select("id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return materialize(texts.join(placed, "id").groupBy("component", "low", "high").applyInArrow(_group_links, "a bigint, b bigint"))
+
+
+def _links(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links that connect all linked texts of the candidate groups (id, component, size)."""
+    totals = groups.groupBy("component").agg(_blocks(F.sum("size")).alias("blocks"))
+    dealt = groups.join(totals, "component").withColumn("block", _number(F.col("blocks")))
+    links = _block_links(texts, dealt.withColumn("last", F.when(F.col("block") == 0, F.col("blocks") - 1).otherwise(0)))
+    large = dealt.where("blocks > 2").select("id", "component", "size")  # with two blocks all have met
+    if large.isEmpty():
+        return links
+    found = components(links).select("id", F.col("component").alias("found"))
+    large = large.join(found, "id", "left").withColumn("found", F.coalesce("found", "id"))
+    parts = large.groupBy("component", "found").agg(F.sum("size").alias("size"))
+    main = parts.groupBy("component").agg(
+        F.max_by("found", F.struct("size", "found")).alias("main"), _blocks(F.max("size")).alias("main_blocks"), _blocks(F.sum("size") - F.max("size")).alias("rest"))
+    # The rest has the first numbers and meets all blocks; those of the main part meet only the rest.
+    inside = F.col("found") == F.col("main")
+    again = large.join(main.where("rest > 0"), "component").select(
+        "id", "component", F.when(inside, F.col("rest") + _number(F.col("main_blocks"))).otherwise(_number(F.col("rest"))).alias("block"),
+        F.when(inside, F.col("rest") - 1).otherwise(F.col("rest") + F.col("main_blocks") - 1).alias("last"))
+    return links.union(_block_links(texts, again))
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """id, n_shingles and component_id (the smallest id reachable by links) of each row of `docs`."""
     texts = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
@@ -200,12 +241,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     hubs = meeting.groupBy("list").agg(F.min("id").alias("hub"))
     groups = components(meeting.join(hubs, "list").where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
 
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    dealt = dealt.select("id", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    placed = dealt.select("id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    links = texts.join(placed, "id").groupBy("component", "low", "high").applyInArrow(_group_links, "a bigint, b bigint")
-    joined = components(materialize(links))
+    sized = groups.join(classes.select("id", F.greatest("n", F.lit(LEAST)).alias("size")), "id")
+    joined = components(_links(texts, sized))
 
     firsts = classes.select("digest", F.col("id").alias("first"))
     known = signed.select("id", "n", "digest").join(firsts, "digest", "left").join(joined.select(F.col("id").alias("first"), "component"), "first", "left")
