@@ -41,6 +41,8 @@ WORDS = 5
 #: Shingles in a block of texts; a short text counts as one of LEAST.
 BLOCK = 2_000_000
 LEAST = 1000
+#: Tasks over which the texts of one large group are spread when they learn about their group.
+SALTS = 64
 CACHED_WORDS = 500_000
 SIGNATURE = "id bigint, n bigint, digest binary, filed array<bigint>"
 
@@ -204,6 +206,11 @@ def _number(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("id"), F.greatest(blocks, F.lit(1))).cast("int")
 
 
+def _spread(groups: DataFrame) -> DataFrame:
+    """A row of each group for every salt, so that joining them doesn't bring a large group into one task."""
+    return groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def _block_links(texts: DataFrame, dealt: DataFrame) -> DataFrame:
     """Links (a, b) between texts whose blocks meet: `dealt` has id, component, block and the blocks from 0 to `last` that it meets."""
     met = dealt.select("id", "component", "block", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other"))
@@ -213,10 +220,11 @@ def _block_links(texts: DataFrame, dealt: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """Links that connect all linked texts of the candidate groups (id, component, size)."""
-    totals = groups.groupBy("component").agg(_blocks(F.sum("size")).alias("blocks"))
-    dealt = groups.join(totals, "component").withColumn("block", _number(F.col("blocks")))
+    totals = groups.groupBy("component").agg(_blocks(F.sum("size")).alias("blocks")).where("blocks > 1")
+    dealt = groups.withColumn("salt", _number(F.lit(SALTS))).join(_spread(totals), ["component", "salt"], "left")
+    dealt = dealt.withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", _number(F.col("blocks")))
     links = _block_links(texts, dealt.withColumn("last", F.when(F.col("block") == 0, F.col("blocks") - 1).otherwise(0)))
-    large = dealt.where("blocks > 2").select("id", "component", "size")  # with two blocks all have met
+    large = dealt.where("blocks > 2").select("id", "component", "salt", "size")  # with two blocks all have met
     if large.isEmpty():
         return links
     found = components(links).select("id", F.col("component").alias("found"))
@@ -226,7 +234,7 @@ def _links(texts: DataFrame, groups: DataFrame) -> DataFrame:
         F.max_by("found", F.struct("size", "found")).alias("main"), _blocks(F.max("size")).alias("main_blocks"), _blocks(F.sum("size") - F.max("size")).alias("rest"))
     # The rest has the first numbers and meets all blocks; those of the main part meet only the rest.
     inside = F.col("found") == F.col("main")
-    again = large.join(main.where("rest > 0"), "component").select(
+    again = large.join(_spread(main.where("rest > 0")), ["component", "salt"]).select(
         "id", "component", F.when(inside, F.col("rest") + _number(F.col("main_blocks"))).otherwise(_number(F.col("rest"))).alias("block"),
         F.when(inside, F.col("rest") - 1).otherwise(F.col("rest") + F.col("main_blocks") - 1).alias("last"))
     return links.union(_block_links(texts, again))
