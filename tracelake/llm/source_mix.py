@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 
 from tracelake.session import work_dir
 
-HASH_RANGES = 65_536
+#: A source has STRETCHES stretches of as many hash ranges; sums run over the ranges of a stretch, then over the stretches.
+STRETCHES = 256
 CYCLE = 500_000
 SLOTS_PER_SOURCE = 1000
 #: This many blocks of the cycle are stored at a time, and a cycle of no more goes to every task.
@@ -94,6 +95,12 @@ def _stored_cycle(totals: DataFrame, weights: dict[str, float] | None, smoothing
     return by_source, F.broadcast(stored) if len(parts) == 1 else stored, sum(shares)
 
 
+def _sum_before(order: str | Column, *group: str) -> Column:
+    """The sizes of all rows of the group that come before this one."""
+    before = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("size").over(before), F.lit(0))
+
+
 def mix_sources(
     rows: DataFrame, source: str = "source", key: str = "doc_id", size: Column | None = None, weights: dict[str, float] | None = None,
     smoothing: float = 0.5, block: int = 100_000, slots: int | None = None,
@@ -111,15 +118,17 @@ def mix_sources(
     plain = [F.col(f"`{c}`") for c in kept if not any(t in rows.schema[c].dataType.simpleString() for t in ("map<", "variant"))]  # types that have a hash
     own = rows.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), measure.alias("size"),
-        F.coalesce(F.col(key).cast("string"), F.lit("")).alias("key"), place.alias("place"), F.pmod(place, F.lit(HASH_RANGES)).alias("part"), F.xxhash64(F.lit(0), *plain).alias("tie"),
+        F.coalesce(F.col(key).cast("string"), F.lit("")).alias("key"), place.alias("place"), F.pmod(place, F.lit(STRETCHES**2)).alias("part"), F.xxhash64(F.lit(0), *plain).alias("tie"),
     )
     sums = own.groupBy("source", "part").agg(F.sum("size").alias("size"))
-    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    by_source, cycle, length = _stored_cycle(sums.groupBy("source").agg(F.sum("size").alias("size")), weights, smoothing, int(block), slots)
-    starts = sums.select("source", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset")).join(by_source, "source")
-    inside = Window.partitionBy("source", "part").orderBy("place", "key", "size", "tie").rowsBetween(Window.unboundedPreceding, -1)
-    placed = own.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(starts, ["source", "part"])
-    placed = placed.withColumn("mix_start", F.col("offset") + F.col("within")).withColumn("mix_block", F.expr(f"mix_start div {int(block)}"))
+    sums = sums.withColumn("stretch", F.expr(f"part div {STRETCHES}"))
+    stretches = sums.groupBy("source", "stretch").agg(F.sum("size").alias("size"))
+    by_source, cycle, length = _stored_cycle(stretches.groupBy("source").agg(F.sum("size").alias("size")), weights, smoothing, int(block), slots)
+    stretches = stretches.select("source", "stretch", _sum_before("stretch", "source").alias("first")).join(by_source, "source")
+    starts = sums.select("source", "stretch", "part", _sum_before("part", "source", "stretch").alias("offset")).join(stretches, ["source", "stretch"])
+    in_order = F.struct("place", "key", "size", "tie")
+    placed = own.withColumn("within", _sum_before(in_order, "source", "part")).join(starts, ["source", "part"])
+    placed = placed.withColumn("mix_start", F.col("first") + F.col("offset") + F.col("within")).withColumn("mix_block", F.expr(f"mix_start div {int(block)}"))
     placed = placed.withColumns({"turn_block": F.expr("mix_block % share"), "turn": F.expr(f"mix_block div share * {length}L")}).join(cycle, ["source", "turn_block"])
     slot, release, deadline = [(F.col("turn") + F.col(c)).alias(f"mix_{c}") for c in ("slot", "release", "deadline")]
     return placed.select("row.*", slot, "mix_start", "mix_block", release, deadline)
