@@ -17,7 +17,8 @@ Sentences end at `.`, `!` or `?` before white space and at line breaks. They com
 what stands between white space, in lower case.
 
 Counts and first occurrences are aggregated before any row moves, and only repeated runs
-are joined back. Adaptive execution splits the join where many texts share a passage.
+are joined back. The commonest runs are joined in parts, so the occurrences of a passage
+that many texts share never meet in one task.
 
 Defined results: one row for each input row; null and empty texts have no sentences and
 stay as they are. Texts that are copies of an earlier one become empty. Texts without an
@@ -37,6 +38,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.session import materialize
+
+#: A run is common if it has more than one in COMMON of all repeated occurrences, so fewer than COMMON runs are. Each is joined in PARTS parts.
+COMMON = 1000
+PARTS = 64
 END = re.compile(r"[.!?]+\s+|\n\s*")
 
 
@@ -115,6 +121,15 @@ def _without(text: Column, covered: Column, passage: int) -> Column:
     return F.arrow_udf(run, "text string, gone bigint")(text, covered)
 
 
+def _joined_in_parts(spans: DataFrame, first: DataFrame) -> DataFrame:
+    """`spans` with the `first` occurrence of their run; runs that occur once are left out."""
+    total = first.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    parts = F.when(F.col("n") * COMMON > total, PARTS).otherwise(1)
+    common = first.where(parts > 1).select("hash", parts.alias("parts"))
+    dealt = spans.join(F.broadcast(common), "hash", "left").withColumn("part", F.pmod(F.xxhash64("id", "content", "start"), F.coalesce("parts", F.lit(1))).cast("int"))
+    return dealt.join(first.select("hash", "first", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")), ["hash", "part"])
+
+
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 12, passage: int = 50) -> DataFrame:
     """`docs` with repeated passages taken out of `text`, and `removed_sentences` and `removed_chars`."""
     kept = [c for c in docs.columns if c not in ("removed_sentences", "removed_chars")]
@@ -123,8 +138,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
     named = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"), content.alias("content"))
     spans = named.select("id", "text", "content").mapInArrow(_run_rows(least), "id bigint, content bigint, hash bigint, start bigint, size bigint")
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "content", "start")
-    first = spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1").select("hash", "first")
-    later = spans.join(first, "hash").where(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("content") == F.col("first.content")) & (F.col("start") == F.col("first.start"))))
+    first = materialize(spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1"))
+    later = _joined_in_parts(spans, first).where(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("content") == F.col("first.content")) & (F.col("start") == F.col("first.start"))))
     covered = later.select("id", "content", F.explode(F.sequence("start", F.expr("start + size - 1"))).alias("at")).groupBy("id", "content").agg(F.collect_set("at").alias("covered"))
     covered = covered.withColumnsRenamed({"id": "other_id", "content": "other_content"})
     joined = named.join(covered, F.col("id").eqNullSafe(F.col("other_id")) & (F.col("content") == F.col("other_content")), "left")
