@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ REPORTS: list[tuple[Callable[[DataFrame], DataFrame], bool]] = [
     (R.history_entries, False),
 ]
 
+#: Reports that run side by side, so that the last tasks of one don't leave the cluster idle.
+AT_ONCE = 4
+
 # Rows of each view by record type; a type that is missing or no text counts as ''.
 ROWS_BY_TYPE = """
 WITH documents AS (
@@ -58,11 +63,14 @@ def publish_reports(spark: SparkSession, store: str, out: str) -> DataFrame:
     """
     events = read_events(spark, store)
     blocks = blocks_of(events)
-    written = []
-    for position, (report, on_blocks) in enumerate(REPORTS, 1):
+
+    def publish(position: int, report: Callable[[DataFrame], DataFrame], on_blocks: bool) -> tuple[int, str, int]:
         table = f"{out}/{report.__name__}"
         report(blocks if on_blocks else events).write.mode("overwrite").parquet(table)
-        written.append((position, report.__name__, spark.read.parquet(table).count()))
+        return position, report.__name__, spark.read.parquet(table).count()
+
+    with ThreadPool(AT_ONCE) as pool:
+        written = pool.starmap(inheritable_thread_target(spark)(publish), [(position, *own) for position, own in enumerate(REPORTS, 1)], chunksize=1)
     return spark.createDataFrame(written, "position bigint, report string, row_count bigint")
 
 
