@@ -3,9 +3,11 @@
 Exact, and without comparing all pairs:
 
 1. Texts with the same set are one class, told by its digest; only one member goes on.
-2. Each class files its lowest shingle hashes in inverted lists. Linked sets have so much
-   in common that at least `_slack` + 1 of the filed ones must meet, so classes with fewer
-   shared ones are done, and the rest drop their longest lists (`_meeting`).
+2. Each class files the first of its shingles in inverted lists. The order is the same for all
+   sets and has common shingles last (`common_shingles`), so a passage that many texts quote
+   makes no candidates of them. Linked sets have so much in common that at least `_slack` + 1
+   of the filed ones must meet, so classes with fewer shared ones are done, and the rest drop
+   their longest lists (`candidate_lists`).
 3. Classes that still meet in a list form candidate groups (connected by lists, not pairs).
 4. Inside a group, each set asks which others share T of its shingles (T-occurrence search
    by DivideSkip, `links_within`): its short inverted lists are merged and counted, and the
@@ -27,7 +29,7 @@ its own. Rows with the same id are one text to the search. An empty table gives
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,11 @@ LEAST = 1000
 #: Tasks over which the texts of one large group are spread when they learn about their group.
 SALTS = 64
 CACHED_WORDS = 500_000
+#: One text in SAMPLED tells which shingles are common: those that OFTEN texts of the sample have, MOST_COMMON at most.
+#: This decides only the order in which shingles are filed; links are the same in any order.
+SAMPLED = 16
+OFTEN = 3
+MOST_COMMON = 1_000_000
 SIGNATURE = "id bigint, n bigint, digest binary, filed array<bigint>"
 
 
@@ -86,19 +93,59 @@ def _slack(n: int) -> int:
     return n // 24 + 1
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch.slice(k, 1000) for k in range(0, len(batch), 1000)):
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(k, 1000) for batch in batches for k in range(0, len(batch), 1000))
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _slices(batches):
+        found = np.concatenate([np.empty(0, np.uint64), *map(shingles, part.column(0).to_pylist())])
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
+
+
+def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many texts (id, text) have, in ascending order, and how many of a sample have each."""
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).select("text")
+    counts = sample.mapInArrow(_shingle_rows, "shingle bigint").groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= OFTEN)
+    most = counts.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toArrow()
+    values = most.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(values)
+    return values[order], most.column("n").to_numpy()[order]
+
+
+def _rare_first(found: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A sorted set of shingles in the order of filing: by how common they are, then by value."""
+    if not len(common) or not len(found):
+        return found
+    spot = np.minimum(np.searchsorted(common, found), len(common) - 1)
+    return found[np.argsort(np.where(common[spot] == found, counts[spot], 0), kind="stable")]
+
+
+def _signer(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
             sets = [shingles(t) for t in part.column(1).to_pylist()]
-            filed = [s[: len(s) - _least_common(len(s)) + 1 + _slack(len(s))] for s in sets]
+            filed = [_rare_first(s, common, counts)[: len(s) - _least_common(len(s)) + 1 + _slack(len(s))] for s in sets]
             ends = np.cumsum([0, *map(len, filed)])
             yield pa.RecordBatch.from_arrays([
                 part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*filed, np.empty(0, np.uint64)]).view(np.int64))),
             ], names=["id", "n", "digest", "filed"])
 
+    return sign
+
+
+def signatures(texts: DataFrame) -> DataFrame:
+    """For each of `texts` (id, text): the size n and digest of its set, and the shingles under which it is filed."""
+    return texts.mapInArrow(_signer(*common_shingles(texts)), SIGNATURE)
+
+
+def text_classes(signed: DataFrame) -> DataFrame:
+    """One signature for all texts with the same set, under the smallest id."""
+    return signed.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("filed").alias("filed"))
+
 
-def _meeting(classes: DataFrame) -> DataFrame:
+def candidate_lists(classes: DataFrame) -> DataFrame:
     """(list, id): the inverted lists in which linked classes must meet, without lists of one."""
     need = F.expr("cast(ceil(0.8 * n) as bigint) div 24 + 2")  # _slack of the smallest partner, plus 1
     filed = classes.select("id", need.cast("int").alias("need"), F.explode("filed").alias("list"))
@@ -243,9 +290,9 @@ def _links(texts: DataFrame, groups: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """id, n_shingles and component_id (the smallest id reachable by links) of each row of `docs`."""
     texts = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
-    signed = materialize(texts.mapInArrow(_signatures, SIGNATURE))
-    classes = signed.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("filed").alias("filed"))
-    meeting = materialize(_meeting(classes))
+    signed = materialize(signatures(texts))
+    classes = text_classes(signed)
+    meeting = materialize(candidate_lists(classes))
     hubs = meeting.groupBy("list").agg(F.min("id").alias("hub"))
     groups = components(meeting.join(hubs, "list").where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
 
