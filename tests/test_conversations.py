@@ -5,6 +5,8 @@ import json
 
 from tracelake import jobs
 from tracelake.plans import ingest, labelling, pipeline
+from tracelake.session import work_dir
+from tracelake.streaming import ingest as streaming
 from tracelake.streaming.ingest import Layout, process_batch, read_quarantine
 
 LINES = "path string, line_no bigint, written_at timestamp, line string"
@@ -48,3 +50,14 @@ def test_days_are_utc_in_any_session(spark, sf0001):
 def test_run_before_the_first_line_loads_nothing(spark, sf0001):
     assert jobs.append_raw(spark, sf0001, run_id=1).count() == 0
     assert jobs.ingest_once(spark, sf0001, run_id=1).count() == 0
+
+
+def test_batch_is_stored_without_parsed_documents(spark, monkeypatch):
+    stored, keep = [], streaming.materialize
+    monkeypatch.setattr(streaming, "materialize", lambda rows: stored.append(rows.columns) or keep(rows))
+    layout = Layout(work_dir(spark, "lean-batch"))
+    # Lines made up for this test; the second is cut off.
+    rows = [("/l/projects/p/s.jsonl", 1, None, '{"sessionId":"s","uuid":"a"}'), ("/l/projects/p/s.jsonl", 2, None, '{"sessionId":')]
+    process_batch(spark, layout, spark.createDataFrame(rows, "path string, line_no bigint, written_at timestamp, line string"), 0)
+    assert stored and all("doc" not in columns for columns in stored)
+    assert [r["line"] for r in read_quarantine(spark, layout.work).collect()] == ['{"sessionId":']
