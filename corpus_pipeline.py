@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelake.llm import jaccard_join, piece_codec, quality_outliers, secret_ledger, source_mix
+from tracelake.llm.key_bits import with_presence
 from tracelake.llm.queries import MODEL_FILE
-from tracelake.session import work_dir
+from tracelake.session import materialize, work_dir
 
 
 def _columns(docs: DataFrame) -> list[Column]:
@@ -37,10 +38,15 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
     known = _packed(docs)  # ids may be missing or repeated
-    groups = jaccard_join.near_duplicates(known.select("row", "doc.text"), id="row").select("row", "component_id").distinct()
+    found = jaccard_join.near_duplicates(known.select("row", "doc.text"), id="row")
+    groups = materialize(found.groupBy("row", "component_id").agg(F.count(F.lit(1)).alias("copies")))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    first = groups.join(known.select("row", "doc.doc_id").distinct(), "row").groupBy("component_id").agg(F.min(place).alias("first")).select("first.row")
-    return known.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
+    first = materialize(groups.join(known.select("row", "doc.doc_id").distinct(), "row").groupBy("component_id").agg(F.min(place).alias("first")).select("first.row"))
+    # Most documents are the only one of their group. They stay where they are; only the others are shuffled.
+    doubtful = groups.where("copies > 1").select("row").union(groups.join(first, "row", "left_anti").select("row"))
+    judged = with_presence(known, doubtful, "row", "doubtful")
+    chosen = judged.where("doubtful").join(first, "row", "left_semi").dropDuplicates(["row"])
+    return judged.where("not doubtful").union(chosen.select(*judged.columns)).select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

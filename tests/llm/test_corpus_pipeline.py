@@ -21,3 +21,12 @@ def test_a_repeated_id_loses_only_the_copy(spark):
     docs = spark.createDataFrame([(n, t, "en", "web", 0) for n, t in rows], DOCS)
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
     assert set(map(tuple, left)) == {(1, long), (2, other), (None, "alone here"), (4, ""), (5, None)} and len(left) == 5
+
+
+def test_documents_alone_in_their_group_are_not_shuffled(spark):
+    rows = [(n, " ".join(f"w{n}x{k}" for k in range(30)), "en", "web", 0) for n in range(50)]
+    docs = spark.createDataFrame([*rows, rows[0], (50, *rows[1][1:])], DOCS)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r["doc_id"] for r in left.collect()) == list(range(50))
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("Union")  # of the documents left in place and those that were compared

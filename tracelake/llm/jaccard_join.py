@@ -37,6 +37,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelake.llm.key_bits import with_presence
 from tracelake.session import materialize
 
 WORDS = 5
@@ -297,7 +298,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     groups = components(meeting.join(hubs, "list").where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
 
     sized = groups.join(classes.select("id", F.greatest("n", F.lit(LEAST)).alias("size")), "id")
-    joined = components(_links(texts, sized))
+    grouped = with_presence(texts, groups, "id").where("present").drop("present")  # most texts are in no group and need no shuffle
+    joined = components(_links(grouped, sized))
 
     firsts = classes.select("digest", F.col("id").alias("first"))
     known = signed.select("id", "n", "digest").join(firsts, "digest", "left").join(joined.select(F.col("id").alias("first"), "component"), "first", "left")
