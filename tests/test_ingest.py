@@ -94,3 +94,9 @@ def test_rescan_reloads_a_grown_file_whole(spark):
     assert sorted((r.path, r.line_no) for r in rows) == sorted((r.path, r.line_no) for r in full.table.collect())
     grown = {r.path for r in session.where("line_no >= 3").select("path").distinct().collect()}
     assert all((r.run_id, r.metadata) == ((3, '{"n":3}') if r.path in grown else (1, '{"n":1}')) for r in rows)
+
+
+def test_compaction_shuffles_rows_once(spark):
+    rows = spark.createDataFrame([("p", 1, "s", "t", "u", "{}", "{}", None, "h", 1, None)], I.STORED_SCHEMA)
+    plan = I.dedup_stored(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1
