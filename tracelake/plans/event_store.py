@@ -26,7 +26,7 @@ from tracelake.operators.scan import scan_all_logs
 from tracelake.operators.validate import check_lines, valid_lines
 from tracelake.plans import ingest as I
 from tracelake.plans.reports import total
-from tracelake.session import materialize
+from tracelake.session import store as store_rows
 
 col = F.col
 
@@ -58,18 +58,17 @@ def newest_records(typed: DataFrame) -> DataFrame:
 
 def update_events(spark: SparkSession, store: str, typed: DataFrame) -> list[dt.date | None]:
     """Bring typed lines into the store and return the days that were rewritten."""
-    typed = materialize(typed)
+    typed = store_rows(typed)
     days = [r["day"] for r in typed.select("day").distinct().collect()]
     if not days:
         return []
-    merged, replaces = typed, False
+    merged = typed
     if I.path_exists(spark, f"{store}/events"):
         old = spark.read.schema(typed.schema).parquet(f"{store}/events").where(I.days_filter(days))
-        merged, replaces = typed.unionByName(old), not old.isEmpty()
-    order = ["day", "key.session_id", "key.ts_text", "key.uuid"]
-    laid_out = newest_records(merged).repartitionByRange(*order).sortWithinPartitions(*order)
-    # Materialised before the write if it replaces files that are read here.
-    (materialize(laid_out) if replaces else laid_out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{store}/events")
+        merged = typed.unionByName(old)
+    # The ranges bring copies of a record together and lay out the table, in one shuffle. Old days are replaced only when all rows are written.
+    laid_out = newest_records(merged.repartitionByRange("day", "key")).sortWithinPartitions("day", "key")
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{store}/events")
     typed.select("day", "run_id", "loaded_at").distinct().coalesce(1).write.mode("append").parquet(f"{store}/loads")
     return days
 
