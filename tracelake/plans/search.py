@@ -23,14 +23,27 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
+def counted_words(messages: DataFrame) -> DataFrame:
+    """One row per message and word, with how often it stands there.
+
+    The words of a message are sorted, and the distance from a word's first place to that of the
+    next word is its count. So no task keeps a table of the words of all its messages.
+    """
+    by_place = messages.select("session_id", "pos", "ts", F.array_sort(words_of(col("text"))).alias("words"))
+    is_first = lambda word, place: (place == 0) | (word != F.get("words", place - 1))
+    marked = F.transform("words", lambda word, place: F.when(is_first(word, place), F.struct(word.alias("word"), place.alias("place"))))
+    firsts = by_place.select("session_id", "pos", "ts", F.size("words").alias("size"), F.filter(marked, lambda mark: mark.isNotNull()).alias("firsts"))
+    counted = F.transform("firsts", lambda own, k: F.struct(own["word"].alias("word"), (F.coalesce(F.get("firsts", k + 1)["place"], "size") - own["place"]).cast("bigint").alias("n")))
+    return firsts.select("session_id", "pos", "ts", F.inline(counted))
+
+
 def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
 def write_word_index(messages: DataFrame, index: str) -> None:
     """Index messages (session_id, pos, ts, text), in place of what the index had before."""
-    words = messages.select("session_id", "pos", "ts", F.explode(words_of(col("text"))).alias("word"))
-    postings = words.groupBy("word", "session_id", "pos", "ts").agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", _bucket(col("word")))
+    postings = counted_words(messages).withColumn("bucket", _bucket(col("word")))
     order = ["bucket", "word", "session_id", "pos"]  # ranges also split the messages of a common word
     postings.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("bucket").parquet(f"{index}/postings")
     messages.select("session_id").distinct().write.mode("overwrite").parquet(f"{index}/sessions")
