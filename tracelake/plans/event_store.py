@@ -26,6 +26,7 @@ from tracelake.operators.scan import scan_all_logs
 from tracelake.operators.validate import check_lines, valid_lines
 from tracelake.plans import ingest as I
 from tracelake.plans.reports import total
+from tracelake.session import TEXT_CODEC
 from tracelake.session import store as store_rows
 
 col = F.col
@@ -67,8 +68,9 @@ def update_events(spark: SparkSession, store: str, typed: DataFrame) -> list[dt.
         old = spark.read.schema(typed.schema).parquet(f"{store}/events").where(I.days_filter(days))
         merged = typed.unionByName(old)
     # The ranges bring copies of a record together and lay out the table, in one shuffle. Old days are replaced only when all rows are written.
-    laid_out = newest_records(merged.repartitionByRange("day", "key")).sortWithinPartitions("day", "key")
-    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{store}/events")
+    ranges = merged.repartitionByRange(*I.text_partitions(merged), "day", "key")
+    laid_out = newest_records(ranges).sortWithinPartitions("day", "key")
+    laid_out.write.mode("overwrite").option("compression", TEXT_CODEC).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{store}/events")
     typed.select("day", "run_id", "loaded_at").distinct().coalesce(1).write.mode("append").parquet(f"{store}/loads")
     return days
 
