@@ -33,6 +33,8 @@ col = F.col
 
 BLOCK_FIELDS = [*BLOCK_STRING_FIELDS, *BLOCK_LINK_FIELDS, "is_error"]
 RUNS_AT_ONCE = 200
+# Which copy of a record is the newest is told from these.
+WINNER_FIELDS = ["written_at", "path", "line_no", "loaded_at", "run_id"]
 
 
 def without_loads(lines: DataFrame) -> DataFrame:
@@ -51,7 +53,10 @@ def typed_lines(session_lines: DataFrame | None, history_lines: DataFrame | None
 
 
 def newest_records(typed: DataFrame) -> DataFrame:
-    """One row per record key: the copy written last, then that of the greatest path and line."""
+    """One row per record key: the copy written last, then that of the greatest path and line.
+
+    `typed` needs `day`, `key` and `WINNER_FIELDS`; its other fields are kept, so a report leaves out what it doesn't read.
+    """
     rest = [c for c in typed.columns if c not in ("key", "day")]
     best = F.max_by(F.struct(*rest), F.struct("written_at", "path", "line_no", col("loaded_at").isNull(), "loaded_at", "run_id"))
     return typed.groupBy("day", "key").agg(best.alias("record")).select("day", "key", "record.*")
